@@ -73,3 +73,16 @@ def integer_text(c: Column | str) -> Column:
     decimal(38,0); NULL when it is not such a string or has over 38 digits."""
     s = strip(c)
     return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("decimal(38,0)"))
+
+
+# The same folding and stripping written as DuckDB SQL, for reference queries.
+SQL_WHITESPACE = "||".join(f"chr({c})" for c in _WHITESPACE_CODES)
+SQL_UPPER, SQL_LOWER = f"'{_UPPER}'", f"'{_LOWER}'"
+
+
+def sql_fold(expr: str) -> str:
+    return f"translate({expr}, {SQL_UPPER}, {SQL_LOWER})"
+
+
+def sql_strip(expr: str) -> str:
+    return f"trim({expr}, {SQL_WHITESPACE})"

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.functions.text import integer_text
+from folio.functions.text import integer_text, sql_strip
 from folio.sources.schemas import FINE_STATUSES, FOREIGN_KEYS, KEYS, REQUIRED, SHIFTS
 
 ON_LOAN = "Book is already on loan"
@@ -168,3 +168,112 @@ def delete_set_null(librarians: DataFrame, loans: DataFrame, targets: DataFrame)
                                   .otherwise(F.col("checked_out_by"))).select(*loans.columns)
     return {"changes": changes, "librarians": librarians.join(t.drop("_gone"), "librarian_id", "left_anti"),
             "loans": new_loans}
+
+
+# Reference SQL (DuckDB) for the checks, over the tables as views.
+CHECK_ROW_RULES_SQL = f"""
+WITH y AS (SELECT *, CASE WHEN regexp_full_match({sql_strip('publication_year')}, '[+-]?[0-9]+')
+                        THEN try_cast({sql_strip('publication_year')} AS DECIMAL(38,0)) END AS yr FROM books)
+SELECT * FROM (
+  SELECT 'students' AS table_name, student_id AS row_id, CASE
+    WHEN name IS NULL THEN 'name missing' WHEN email IS NULL THEN 'email missing'
+    WHEN year_of_study IS NOT NULL AND year_of_study NOT BETWEEN 1 AND 8 THEN 'year_of_study out of range' END AS reject_reason
+  FROM students
+  UNION ALL
+  SELECT 'books', book_id, CASE
+    WHEN title IS NULL THEN 'title missing' WHEN author IS NULL THEN 'author missing'
+    WHEN publication_year IS NOT NULL AND yr IS NULL THEN 'publication_year not an integer'
+    WHEN yr NOT BETWEEN 1400 AND 2100 THEN 'publication_year out of range' END
+  FROM y
+  UNION ALL
+  SELECT 'librarians', librarian_id, CASE
+    WHEN name IS NULL THEN 'name missing' WHEN email IS NULL THEN 'email missing' WHEN shift IS NULL THEN 'shift missing'
+    WHEN shift NOT IN ('morning', 'evening') THEN 'shift not allowed' END
+  FROM librarians
+  UNION ALL
+  SELECT 'loans', loan_id, CASE
+    WHEN student_id IS NULL THEN 'student_id missing' WHEN book_id IS NULL THEN 'book_id missing'
+    WHEN borrowed_on IS NULL THEN 'borrowed_on missing' WHEN due_on IS NULL THEN 'due_on missing'
+    WHEN due_on < borrowed_on THEN 'due_on before borrowed_on' END
+  FROM loans
+  UNION ALL
+  SELECT 'fines', fine_id, CASE
+    WHEN loan_id IS NULL THEN 'loan_id missing' WHEN amount IS NULL THEN 'amount missing'
+    WHEN issued_on IS NULL THEN 'issued_on missing' WHEN status IS NULL THEN 'status missing'
+    WHEN amount < 0 THEN 'amount negative'
+    WHEN status NOT IN ('unpaid', 'paid', 'waived') THEN 'status not allowed' END
+  FROM fines
+) WHERE reject_reason IS NOT NULL
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH s AS (SELECT student_id AS id, email FROM students), l AS (SELECT librarian_id AS id, email FROM librarians),
+k AS (
+  SELECT 'students' AS t, id, 'duplicate key' AS r, id AS kept_id FROM s GROUP BY id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'librarians', id, 'duplicate key', id FROM l GROUP BY id HAVING count(*) > 1
+),
+e AS (
+  SELECT 'students' AS t, s.id, 'duplicate email' AS r, m.kept_id
+  FROM s JOIN (SELECT email, min(id) AS kept_id FROM s WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1) m
+    ON s.email = m.email WHERE s.id <> m.kept_id
+  UNION ALL
+  SELECT 'librarians', l.id, 'duplicate email', m.kept_id
+  FROM l JOIN (SELECT email, min(id) AS kept_id FROM l WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1) m
+    ON l.email = m.email WHERE l.id <> m.kept_id
+)
+SELECT t AS table_name, id AS row_id, r AS reject_reason, kept_id FROM k
+UNION ALL SELECT t, id, r, kept_id FROM e
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'loans' AS table_name, loan_id AS row_id, 'student_id' AS column_name, student_id AS missing_value
+FROM loans WHERE student_id IS NOT NULL AND student_id NOT IN (SELECT student_id FROM students WHERE student_id IS NOT NULL)
+UNION ALL
+SELECT 'loans', loan_id, 'book_id', book_id
+FROM loans WHERE book_id IS NOT NULL AND book_id NOT IN (SELECT book_id FROM books WHERE book_id IS NOT NULL)
+UNION ALL
+SELECT 'loans', loan_id, 'checked_out_by', checked_out_by
+FROM loans WHERE checked_out_by IS NOT NULL
+  AND checked_out_by NOT IN (SELECT librarian_id FROM librarians WHERE librarian_id IS NOT NULL)
+UNION ALL
+SELECT 'fines', fine_id, 'loan_id', loan_id
+FROM fines WHERE loan_id IS NOT NULL AND loan_id NOT IN (SELECT loan_id FROM loans WHERE loan_id IS NOT NULL)
+"""
+
+CHECKOUT_GUARD_SQL = """
+WITH c AS (SELECT DISTINCT event_id, loan_id, book_id FROM loan_events WHERE kind = 'checkout'),
+f AS (SELECT book_id, min(event_id) AS first_event FROM c GROUP BY book_id),
+o AS (SELECT DISTINCT book_id FROM loans WHERE returned_on IS NULL)
+SELECT c.event_id, c.loan_id, c.book_id,
+       CASE WHEN o.book_id IS NULL AND c.event_id = f.first_event THEN NULL ELSE 'Book is already on loan' END
+         AS reject_reason
+FROM c JOIN f ON f.book_id = c.book_id LEFT JOIN o ON o.book_id = c.book_id
+"""
+
+DELETE_CASCADE_SQL = """
+WITH t AS (SELECT student_id FROM students WHERE year_of_study IS NOT NULL AND year_of_study NOT BETWEEN 1 AND 8),
+dl AS (SELECT loan_id FROM loans WHERE student_id IN (SELECT student_id FROM t))
+SELECT 'students' AS table_name, student_id AS row_id FROM students WHERE student_id IN (SELECT student_id FROM t)
+UNION ALL SELECT 'loans', loan_id FROM dl
+UNION ALL SELECT 'fines', fine_id FROM fines WHERE loan_id IN (SELECT loan_id FROM dl)
+"""
+
+DELETE_SET_NULL_SQL = """
+WITH t AS (SELECT librarian_id FROM librarians WHERE shift IS NULL OR shift NOT IN ('morning', 'evening'))
+SELECT 'librarians' AS table_name, librarian_id AS row_id, 'deleted' AS change FROM librarians
+WHERE librarian_id IN (SELECT librarian_id FROM t)
+UNION ALL
+SELECT 'loans', loan_id, 'nulled' FROM loans WHERE checked_out_by IN (SELECT librarian_id FROM t)
+"""
+
+INTEGRITY_AUDIT_SQL = f"""
+SELECT table_name, row_id, 'row' AS rule, reject_reason AS detail FROM ({CHECK_ROW_RULES_SQL})
+UNION ALL SELECT table_name, row_id, 'unique', reject_reason FROM ({CHECK_UNIQUE_SQL})
+UNION ALL SELECT table_name, row_id, 'foreign_key', column_name FROM ({CHECK_FOREIGN_KEYS_SQL})
+UNION ALL
+SELECT 'loans', l.loan_id, 'double_checkout', 'Book is already on loan'
+FROM loans l JOIN (SELECT book_id, min(loan_id) AS first_id FROM loans WHERE returned_on IS NULL GROUP BY book_id) f
+  ON f.book_id = l.book_id
+WHERE l.returned_on IS NULL AND l.loan_id > f.first_id
+"""

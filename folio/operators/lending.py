@@ -173,3 +173,30 @@ def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+# Reference SQL (DuckDB) for the previews and the default-target runs.
+FIRST_UNPAID_FINE_SQL = """
+SELECT 'BEFORE UPDATE' AS stage, fine_id, status FROM fines WHERE status = 'unpaid' ORDER BY fine_id LIMIT 1
+"""
+
+FIRST_ACTIVE_LOAN_SQL = """
+SELECT 'BEFORE RETURN' AS stage, loan_id, borrowed_on, due_on, returned_on
+FROM loans WHERE returned_on IS NULL ORDER BY loan_id LIMIT 1
+"""
+
+PAY_FINES_ISSUED_BEFORE_2025_SQL = """
+SELECT 'UPDATED' AS stage, fine_id, 'paid' AS status FROM fines
+WHERE issued_on < DATE '2025-01-01' AND status = 'unpaid'
+"""
+
+RETURN_LOANS_FROM_DESK_SQL = """
+SELECT 'UPDATED LOAN' AS stage, loan_id, borrowed_on, due_on, DATE '2026-09-01' AS returned_on FROM loans
+WHERE returned_on IS NULL AND loan_id IN (SELECT loan_id FROM loan_events WHERE kind = 'return')
+"""
+
+APPLY_DEFAULTS_SQL = """
+SELECT DISTINCT loan_id, student_id, book_id, librarian_id AS checked_out_by,
+       DATE '2026-11-01' AS borrowed_on, due_on, NULL::DATE AS returned_on
+FROM loan_events WHERE kind = 'checkout'
+"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.functions.text import contains_pattern, fold, like, normalize_alnum, strip
+from folio.functions.text import contains_pattern, fold, like, normalize_alnum, sql_fold, sql_strip, strip
 from folio.operators.textjoin import candidate_pairs
 
 
@@ -124,3 +124,22 @@ def attach_titles(book_ids: DataFrame, books: DataFrame, col: str = "book_id") -
         F.col(col).alias("book_id"),
         F.when(F.col("_hit"), F.col("_title"))
         .otherwise(F.concat(F.lit("Book "), F.col(col))).alias("title"))
+
+
+# Reference SQL (DuckDB) for the exact tier and the title lookup.
+
+RESOLVE_TITLE_EXACT_SQL = f"""
+WITH p AS (SELECT DISTINCT {sql_strip('title')} AS probe FROM lookups WHERE coalesce({sql_strip('title')}, '') <> '')
+SELECT p.probe, min(b.book_id) AS book_id FROM p LEFT JOIN books b ON {sql_fold('b.title')} = {sql_fold('p.probe')}
+GROUP BY p.probe
+"""
+
+ATTACH_TITLES_SQL = """
+WITH ids AS (SELECT DISTINCT book_id FROM reviews),
+n AS (SELECT book_id,
+        CASE WHEN regexp_full_match(book_id, '\\s*[+-]?[0-9]+(\\.0*)?\\s*')
+             THEN try_cast(regexp_extract(book_id, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT) END AS num
+      FROM ids)
+SELECT n.book_id, CASE WHEN b.book_id IS NOT NULL THEN b.title ELSE 'Book ' || n.book_id END AS title
+FROM n LEFT JOIN books b ON b.book_id = n.num
+"""

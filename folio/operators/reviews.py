@@ -193,3 +193,25 @@ def apply_review_deletions(deletions: DataFrame, reviews: DataFrame) -> DataFram
     """The review collection after all deletions, one row per remaining review."""
     deleted = delete_reviews(deletions, reviews).filter(F.col("outcome") == "deleted").select("review_id")
     return distinct_reviews(reviews).join(deleted, "review_id", "left_anti").select(*REVIEW_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the deletion jobs.
+DELETE_REVIEWS_SQL = """
+WITH r AS (
+  SELECT DISTINCT deletion_id, requested_at,
+         CASE WHEN regexp_full_match(review_id, '[0-9a-fA-F]{24}') THEN lower(review_id) END AS review_id
+  FROM review_deletions
+),
+s AS (SELECT DISTINCT review_id FROM reviews)
+SELECT r.deletion_id, r.review_id,
+  CASE WHEN r.review_id IS NULL THEN 'invalid'
+       WHEN s.review_id IS NOT NULL
+            AND row_number() OVER (PARTITION BY r.review_id ORDER BY r.requested_at, r.deletion_id) = 1 THEN 'deleted'
+       ELSE 'absent' END AS outcome
+FROM r LEFT JOIN s ON s.review_id = r.review_id
+"""
+
+APPLY_REVIEW_DELETIONS_SQL = f"""
+SELECT DISTINCT review_id, book_id, reviewer, text, rating, created_at FROM reviews
+WHERE review_id NOT IN (SELECT review_id FROM ({DELETE_REVIEWS_SQL}) WHERE outcome = 'deleted')
+"""

@@ -135,3 +135,12 @@ def clustered_write(df: DataFrame, path: str, keys: list, partitions: int | None
     laid = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     laid.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Reference SQL (DuckDB) for the dumps and counts.
+SCAN_LOANS_SQL = "SELECT * FROM loans ORDER BY loan_id"
+
+TABLE_CENSUS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*)::BIGINT AS row_count FROM {n}" for n in sorted(ALL_TABLES))
+
+READ_REVIEW_DOCUMENTS_SQL = "SELECT DISTINCT review_id, book_id, reviewer, text, rating, created_at FROM reviews"
