@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +27,17 @@ def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
 
 def _materialised_order(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
     shared_dir(df.sparkSession)
+    # The range bounds are sampled from the input before the exchange runs,
+    # so keep the input while both jobs read it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     if partitions:
-        ordered = df.repartitionByRange(partitions, *keys)
+        ordered = source.repartitionByRange(partitions, *keys)
     else:
-        ordered = df.repartitionByRange(*keys)
+        ordered = source.repartitionByRange(*keys)
     ordered = ordered.sortWithinPartitions(*keys).withColumn("_mono", F.monotonically_increasing_id())
-    return ordered.checkpoint(eager=True)
+    done = ordered.checkpoint(eager=True)
+    source.unpersist()
+    return done
 
 
 def dense_number(df: DataFrame, order: Sequence[Column | str], name: str,
