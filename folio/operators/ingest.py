@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from folio.functions.ranking import dense_number
 from folio.functions.text import blank_to_null, strip, strip_or_empty
 from folio.operators.resolve import resolve_titles
+from folio.session import shared_dir
 from folio.sources.payloads import field, is_number, json_value, kind, truthy
 
 REQUIRED_STRICT = "title, author, and image_url are required"
@@ -196,14 +197,23 @@ def ingest_reviews(submissions: DataFrame, books: DataFrame) -> DataFrame:
     reviewer, bad_reviewer = _text_or_crash(obj, "reviewer")
     text, bad_text = _text_or_crash(obj, "text")
     missing, value, integral = _rating(obj)
+    shared_dir(submissions.sparkSession)
+    # Parsed rows feed two branches (title probes and the rows themselves);
+    # the checkpoint parses each body once and keeps the parsing code out of
+    # the aggregation that collects the probes.
     parsed = fields.select("submission_id", _book_id_text(obj).alias("_ref"), title.alias("_title"),
                            reviewer.alias("reviewer"), text.alias("text"),
                            (bad_title | bad_reviewer | bad_text).alias("_bad"),
-                           missing.alias("_missing"), value.alias("_value"), integral.alias("_integral"))
-    need = parsed.filter((F.col("_ref") == "") & (F.col("_title") != "") & ~F.col("_bad"))
+                           missing.alias("_missing"), value.alias("_value"), integral.alias("_integral")
+                           ).checkpoint()
+    # Only rows without an explicit id and with a usable title are resolved;
+    # the rest skip the join, so a common blank title never forms a hot key.
+    by_title = (F.col("_ref") == "") & (F.col("_title") != "") & ~F.col("_bad")
+    need = parsed.filter(by_title)
     resolved = resolve_titles(need.select(F.col("_title").alias("probe")).distinct(), books)
-    j = parsed.join(resolved.select(F.col("probe").alias("_title"), F.col("book_id").alias("_resolved")),
-                    "_title", "left")
+    titled = need.join(resolved.select(F.col("probe").alias("_title"), F.col("book_id").alias("_resolved")),
+                       "_title", "left")
+    j = titled.unionByName(parsed.filter(~by_title).withColumn("_resolved", F.lit(None).cast("string")))
     ref = F.when(F.col("_ref") != "", F.col("_ref")).otherwise(F.coalesce(F.col("_resolved"), F.lit("")))
     j = j.withColumn("_ref", F.when(F.col("_bad"), F.col("_ref")).otherwise(ref))
     in_range = (F.col("_value") >= 1) & (F.col("_value") <= 5)
