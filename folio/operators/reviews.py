@@ -9,7 +9,7 @@ combined before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.numeric import mean_rating, rating_average
@@ -64,6 +64,21 @@ def parse_limit(arg, default: int):
         .when(s.rlike("^[+-]?[0-9]{1,18}$"), s.try_cast("long"))
 
 
+# Positions per chunk when an unlimited listing is joined to its reviews.
+LISTING_CHUNK = 10_000
+
+
+def _chunks(n: Column) -> Column:
+    """The chunk numbers covering positions 1..n (none when n is 0)."""
+    last = F.floor((n - 1) / LISTING_CHUNK).cast("long")
+    return F.explode(F.when(n > 0, F.sequence(F.lit(0).cast("long"), last))
+                     .otherwise(F.array().cast("array<long>"))).alias("_chunk")
+
+
+def _chunk_of(position: str) -> Column:
+    return F.floor((F.col(position) - 1) / LISTING_CHUNK).cast("long")
+
+
 def latest_reviews(requests: DataFrame, reviews: DataFrame, books: DataFrame) -> DataFrame:
     """Newest reviews first for each review-listing request.
 
@@ -74,7 +89,10 @@ def latest_reviews(requests: DataFrame, reviews: DataFrame, books: DataFrame) ->
     Reviews are numbered once per book and once overall (dense numbering
     without a single-task window); bounded requests are expanded into their
     wanted positions and equi-joined to the numbered reviews, so no request
-    is paired with more reviews than it returns.
+    is paired with more reviews than it returns. An unlimited request returns
+    its whole candidate list; it is expanded into the position chunks of that
+    list and equi-joined on the chunk, so each join task holds one chunk of
+    reviews however large a book or the collection is.
     """
     refs = resolve_book_ref(requests, books)
     limits = requests.select("lookup_id", parse_limit("limit_arg", 50).alias("_raw"))
@@ -95,18 +113,19 @@ def latest_reviews(requests: DataFrame, reviews: DataFrame, books: DataFrame) ->
                    .select("lookup_id", F.col("book_ref").alias("book_id"),
                            F.explode(F.sequence(F.lit(1), F.least("_l", "_n").cast("int"))).alias("position")))
     one_bounded = one_bounded.join(by_book, ["book_id", "position"])
-    one_all = (one.filter(F.col("_l").isNull()).select("lookup_id", F.col("book_ref").alias("book_id"))
-               .join(by_book, "book_id"))
+    one_all = (one.filter(F.col("_l").isNull())
+               .join(counts.withColumnRenamed("book_id", "book_ref"), "book_ref")
+               .select("lookup_id", F.col("book_ref").alias("book_id"), _chunks(F.col("_n")))
+               .join(by_book.withColumn("_chunk", _chunk_of("position")), ["book_id", "_chunk"]))
     every = reqs.filter(F.col("book_ref").isNull())
     every_bounded = (every.filter(F.col("_l").isNotNull())
                      .select("lookup_id", F.explode(F.sequence(F.lit(1), F.least("_l", F.lit(total)).cast("int")))
                              .alias("position"))
                      .filter(F.lit(total) > 0)
                      .join(overall, "position"))
-    # An unlimited listing of every book returns the whole collection for
-    # each such request: the result itself is requests x reviews. Those
-    # requests are few, so they are broadcast to the numbered reviews.
-    every_all = F.broadcast(every.filter(F.col("_l").isNull()).select("lookup_id")).crossJoin(overall)
+    every_all = (every.filter(F.col("_l").isNull())
+                 .select("lookup_id", _chunks(F.lit(total)))
+                 .join(overall.withColumn("_chunk", _chunk_of("position")), "_chunk"))
     cols = ["lookup_id", F.col("position").cast("int").alias("position"), *REVIEW_COLUMNS]
     return (one_bounded.select(*cols).unionByName(one_all.select(*cols))
             .unionByName(every_bounded.select(*cols)).unionByName(every_all.select(*cols)))

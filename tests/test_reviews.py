@@ -63,6 +63,24 @@ def test_latest_reviews_limits(spark):
     assert [x for _, x in sorted(got[7])] == eight
 
 
+def test_unlimited_listings_span_chunks(spark, monkeypatch):
+    monkeypatch.setattr(reviews, "LISTING_CHUNK", 4)
+    rows = [(_rid(i), "9" if i % 3 else "8", 3, i) for i in range(23)]
+    rows.append(rows[5])  # a repeated copy counts once
+    df = _reviews(spark, rows)
+    books = spark.createDataFrame([(9, "Nine", "x", None, None, None)], SCHEMAS["books"])
+    reqs = spark.createDataFrame([(1, "9", None, "0"), (2, None, None, "0"), (3, "8", None, "0"), (4, "5", None, "0")],
+                                 "lookup_id long, book_id string, title string, limit_arg string")
+    got = {}
+    for r in reviews.latest_reviews(reqs, df, books).collect():
+        got.setdefault(r.lookup_id, []).append((r.position, r.review_id))
+    newest = list(reversed(range(23)))
+    assert sorted(got[1]) == list(enumerate([_rid(i) for i in newest if i % 3], 1))
+    assert sorted(got[2]) == list(enumerate([_rid(i) for i in newest], 1))
+    assert sorted(got[3]) == list(enumerate([_rid(i) for i in newest if not i % 3], 1))
+    assert 4 not in got
+
+
 def test_delete_outcomes(spark):
     df = _reviews(spark, [(_rid(1), "1", 3, 1), (_rid(1), "1", 3, 1), (_rid(2), "1", 4, 2)])
     dels = spark.createDataFrame([
