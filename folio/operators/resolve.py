@@ -10,7 +10,10 @@ next:
    title contains the probe, lowest id.
 
 Tiers 2 and 3 use the n-gram candidate join, so their cost follows the
-candidate count instead of probes x books. Probes are de-duplicated first.
+candidate count instead of probes x books. Probes that would match most
+books (one or two characters, or only wildcards) skip the pairs: their best
+match comes from small per-n-gram and per-length minimum tables. Probes are
+de-duplicated first.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import contains_pattern, fold, like, normalize_alnum, sql_fold, sql_strip, strip
-from folio.operators.textjoin import candidate_pairs
+from folio.operators.textjoin import best_simple_matches, candidate_pairs
 
 
 def title_probes(lookups: DataFrame) -> DataFrame:
@@ -30,7 +33,8 @@ def title_probes(lookups: DataFrame) -> DataFrame:
 
 
 def _with_pid(probes: DataFrame) -> DataFrame:
-    return probes.select("probe", F.xxhash64("probe").alias("pid"))
+    # The probe text itself is the key: a hash of it could collide.
+    return probes.select("probe", F.col("probe").alias("pid"))
 
 
 def resolve_title_exact(probes: DataFrame, books: DataFrame) -> DataFrame:
@@ -45,11 +49,13 @@ def resolve_title_substring(probes: DataFrame, books: DataFrame) -> DataFrame:
     """``probe, book_id``: first book by (fold(title), id) matching '%probe%'."""
     p = _with_pid(probes).withColumn("term", fold("probe"))
     texts = books.select("book_id", fold(F.coalesce("title", F.lit(""))).alias("ftitle"))
-    pairs = candidate_pairs(p.select("pid", "term"), "pid", "term", texts, "book_id", ["ftitle"])
+    pairs = candidate_pairs(p.select("pid", "term"), "pid", "term", texts, "book_id", ["ftitle"], simple=False)
     hits = (pairs.join(p, "pid").join(texts, "book_id")
             .filter(like(F.col("ftitle"), contains_pattern(F.col("term"))))
             .groupBy("pid").agg(F.min_by("book_id", F.struct("ftitle", "book_id")).alias("book_id")))
-    return p.join(hits, "pid", "left").select("probe", "book_id")
+    simple = best_simple_matches(p.select("pid", "term"), "pid", "term", texts, "book_id", "ftitle",
+                                 F.col("ftitle"))
+    return p.join(hits.unionByName(simple), "pid", "left").select("probe", "book_id")
 
 
 def resolve_title_normalized(probes: DataFrame, books: DataFrame) -> DataFrame:
@@ -59,11 +65,13 @@ def resolve_title_normalized(probes: DataFrame, books: DataFrame) -> DataFrame:
     usable = p.filter(F.col("term") != "")
     texts = books.select("book_id", normalize_alnum("title").alias("ntitle"))
     pairs = candidate_pairs(usable.select("pid", "term"), "pid", "term", texts, "book_id", ["ntitle"],
-                            wildcards=False)
+                            wildcards=False, simple=False)
     hits = (pairs.join(usable, "pid").join(texts, "book_id")
             .filter(F.col("ntitle").contains(F.col("term")))
             .groupBy("pid").agg(F.min("book_id").alias("book_id")))
-    return p.join(hits, "pid", "left").select("probe", "book_id")
+    simple = best_simple_matches(usable.select("pid", "term"), "pid", "term", texts, "book_id", "ntitle",
+                                 F.lit(0), wildcards=False)
+    return p.join(hits.unionByName(simple), "pid", "left").select("probe", "book_id")
 
 
 def resolve_titles(probes: DataFrame, books: DataFrame) -> DataFrame:

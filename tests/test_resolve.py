@@ -51,6 +51,24 @@ def test_tiers_on_hand_made_catalogue(spark):
     assert got["???"] == (None, None)
 
 
+def test_short_and_wildcard_only_probes(spark):
+    books = spark.createDataFrame([
+        (4, "Zebra", "a", None, None, None),
+        (2, "ab", "a", None, None, None),
+        (8, "Q", "a", None, None, None),
+        (6, "x\\y 9", "a", None, None, None),
+        (1, "Über Alles", "a", None, None, None),
+        (3, "", "a", None, None, None),
+    ], SCHEMAS["books"])
+    probes = ["b", "ZE", "e", "q", "9", "\\", "Ü", "ü", "%", "_", "__", "%_%", "_" * 7, "_" * 30,
+              "%%", "b.", "!9", "y 9", "r"]
+    got = {r.probe: (r.book_id, r.match_tier) for r in resolve.resolve_titles(_probes(spark, probes), books).collect()}
+    local = [(r.book_id, r.title) for r in books.collect()]
+    for p in probes:
+        assert got[p] == brute_resolve(local, p), p
+    assert got["_" * 30] == (None, None)
+
+
 def test_resolver_matches_row_by_row_model(spark, sf001):
     books = read_table(spark, sf001, "books")
     lookups = read_table(spark, sf001, "lookups")
