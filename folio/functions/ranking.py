@@ -86,3 +86,29 @@ def positions_within(df: DataFrame, by: Sequence[str], order: Sequence[Column |
            .withColumn(name, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("int"))
            .drop("_pid", "_offset", "_mono", "_first"))
     return out
+
+
+def next_marked(df: DataFrame, by: str, order: str, marked: Column, name: str) -> DataFrame:
+    """Add ``name`` = the smallest ``order`` value of a marked row in the same
+    ``by`` group that is greater than this row's ``order`` (NULL when none).
+
+    ``order`` must be unique within a group. The rows are range-partitioned
+    on ``(by, order)``, so a hot group spans several partitions: each
+    partition looks ahead within itself, and rows with nothing ahead take
+    the first marked row of the nearest later partition of their group, from
+    a carry table with one row per partition and group.
+    """
+    ordered = _materialised_order(df.withColumn("_marked", marked), [F.col(by), F.col(order)], None)
+    pid = F.shiftright(F.col("_mono"), 33)
+    ordered = ordered.withColumn("_pid", pid)
+    mark = F.when(F.col("_marked"), F.col(order))
+    ahead = Window.partitionBy(by, "_pid").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("_local", F.last(mark, ignorenulls=True).over(ahead))
+    firsts = ordered.groupBy(by, "_pid").agg(F.min(mark).alias("_first"))
+    later = Window.partitionBy(by).orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = firsts.select(by, "_pid", F.last("_first", ignorenulls=True).over(later).alias("_carry"))
+    cond = (local["_pid"] == carry["_pid"]) & local[by].eqNullSafe(carry[by])
+    return (local.join(carry, cond)
+            .select(local["*"], carry["_carry"])
+            .withColumn(name, F.coalesce("_local", "_carry"))
+            .drop("_marked", "_mono", "_pid", "_local", "_carry"))

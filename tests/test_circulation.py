@@ -93,6 +93,39 @@ def test_desk_events_return_frees_book(spark):
     assert set(changed) == {1, 21}
 
 
+def test_desk_judge_matches_walk_on_random_events(spark):
+    import random
+
+    import pandas as pd
+
+    rng = random.Random(7)
+    ts = dt.datetime(2026, 9, 2, 10, tzinfo=dt.timezone.utc)
+    # Book 1 is hot: 400 events spread over several range partitions.
+    # Books 2-4 have stored open loans; book 3's loan 31 is never returned.
+    stored = [(30 + b, 1, b, None, AS_OF, AS_OF, None) for b in (2, 3, 4)] + [(35, 1, 4, None, AS_OF, AS_OF, None)]
+    events, eid = [], 0
+    for book, n in ((1, 400), (2, 30), (3, 25), (4, 40), (5, 1)):
+        loan_ids = [30 + book, 35, 1000 + book, 1001 + book, 1002 + book, 9999]  # reused ids and an unknown one
+        for _ in range(n):
+            eid += rng.randint(1, 3)
+            kind = "checkout" if rng.random() < 0.5 else "return"
+            events.append((eid, kind, rng.choice(loan_ids), book, 5, None, AS_OF, ts))
+    events.append(events[10])  # a repeated delivery counts once
+    rng.shuffle(events)
+    ev = spark.createDataFrame(events, SCHEMAS["loan_events"])
+    got = {r.event_id: (r.accepted, r.reject_reason) for r in desk.judge_events(ev, _loans(spark, stored)).collect()}
+
+    frame = pd.DataFrame(events, columns=SCHEMAS["loan_events"].names)
+    want = {}
+    for book, group in frame.groupby("book_id"):
+        start = [loan for loan, _, b, *_ in stored if b == book]
+        out, _, _ = desk.walk_book(group, start, None)
+        for r in out.itertuples():
+            want[r.event_id] = (bool(r.accepted), r.reject_reason)
+    assert got == want
+    assert sum(a for a, _ in got.values()) > 20
+
+
 def test_cascade_and_set_null(spark):
     students = spark.createDataFrame([(1, "a", None, "a", 1), (2, "b", None, "b", 9)], SCHEMAS["students"])
     loans = _loans(spark, [(10, 1, 5, 7, AS_OF, AS_OF, None), (11, 2, 5, 8, AS_OF, AS_OF, None)])
