@@ -1,20 +1,14 @@
 """Desk checkouts and returns under the one-open-loan-per-book rule.
 
 The rule is sequential per book: a checkout is accepted only while the book
-has no open loan, and a return of an open loan frees it. The batch job
-(``judge_events``) restates the walk with joins, windows and pointer
-doubling, so no book's events are ever held by one task. The streaming job
-walks each book's events of one micro-batch in order with ``walk_book``, as
-the state function of ``applyInPandasWithState``; the open loans of each
-book are the state carried between micro-batches.
+has no open loan, and a return of an open loan frees it. ``judge_events``
+restates that walk with joins, windows and pointer doubling, so no book's
+events are ever held by one task; the batch job and each micro-batch of the
+streaming job use it.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,56 +36,11 @@ EVENT_COLUMNS = [f.name for f in DECISION_SCHEMA.fields[:8]]
 # Event id standing for "never": a book whose stored loan is never returned.
 _NEVER = (1 << 63) - 1
 
-# Ship this module's functions to the Python workers by value, so executors
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def walk_book(events: pd.DataFrame, open_loans: list[int], last_event: int | None
-              ) -> tuple[pd.DataFrame, list[int], int | None]:
-    """Judge one book's events in event-id order.
-
-    Checkouts get ``accepted``/``reject_reason``; a return that closes an
-    open loan is emitted with ``accepted`` true, other returns with false.
-    Events at or below ``last_event`` were judged before and are skipped.
-    """
-    ev = events.drop_duplicates("event_id").sort_values("event_id")
-    if last_event is not None:
-        ev = ev[ev["event_id"] > last_event]
-    still_open = list(open_loans)
-    accepted, reasons = [], []
-    for kind, loan_id in zip(ev["kind"], ev["loan_id"]):
-        if kind == "checkout":
-            if still_open:
-                accepted.append(False)
-                reasons.append(ON_LOAN)
-            else:
-                accepted.append(True)
-                reasons.append(None)
-                still_open.append(int(loan_id))
-        else:
-            closes = int(loan_id) in still_open
-            if closes:
-                still_open.remove(int(loan_id))
-            accepted.append(closes)
-            reasons.append(None)
-    out = ev[EVENT_COLUMNS].copy()
-    out["accepted"] = accepted
-    out["reject_reason"] = reasons
-    newest = int(ev["event_id"].max()) if len(ev) else last_event
-    return out, still_open, newest
-
-
-def open_loans_by_book(loans: DataFrame) -> DataFrame:
-    """``book_id, _open``: the stored open loan ids of each book (a handful)."""
-    return (loans.filter(F.col("returned_on").isNull())
-            .groupBy("book_id").agg(F.collect_list("loan_id").alias("_open")))
-
 
 def judge_events(events: DataFrame, loans: DataFrame) -> DataFrame:
     """Decisions for a batch of desk events against the stored loans, as
-    ``walk_book`` would make them, computed without holding any book's
-    events in one task.
+    walking each book's events in event-id order would make them, computed
+    without holding any book's events in one task.
 
     Per book the walk decomposes:
 

@@ -3,9 +3,10 @@
 Each job reads its feed as a file stream with the declared schema, keeps its
 progress in a checkpoint folder and writes to sinks that survive restarts:
 
-* the operation log and checkout decisions use the exactly-once file sink;
-* review and book ingest use ``foreachBatch`` with outputs keyed by batch
-  id, so a replayed batch overwrites its own output instead of adding to it;
+* the operation log uses the exactly-once file sink;
+* review and book ingest and the checkout guard use ``foreachBatch`` with
+  outputs keyed by batch id, so a replayed batch overwrites its own output
+  instead of adding to it;
 * rating totals are a streaming aggregation in update mode, written per
   batch and read back as the latest row per book.
 
@@ -17,15 +18,9 @@ with the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from folio.functions.numeric import rating_average
 from folio.operators import desk, ingest, oplog, reviews
@@ -37,10 +32,6 @@ from folio.sources.payloads import parse_payloads
 from folio.sources.schemas import SCHEMAS
 
 
-# The state function runs on Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -236,40 +227,64 @@ GUARD_OUTPUT = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("loan_id", T.LongType()),
     T.StructField("book_id", T.LongType()), T.StructField("accepted", T.BooleanType()),
     T.StructField("reject_reason", T.StringType())])
-GUARD_STATE = T.StructType([T.StructField("open_loans", T.ArrayType(T.LongType())),
-                            T.StructField("last_event", T.LongType())])
+OPEN_LOANS = "book_id long, loan_id long"
+LAST_EVENTS = "book_id long, _last long"
 
 
-def _guard(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    if state.exists:
-        open_loans, last_event = state.get
-        open_loans = [int(x) for x in (open_loans or [])]
-    else:
-        start = pdf["_open"].dropna()
-        open_loans = [int(x) for x in start.iloc[0]] if len(start) else []
-        last_event = None
-    decided, still_open, newest = desk.walk_book(pdf, open_loans, last_event)
-    state.update((still_open, newest))
-    checkouts = decided[decided["kind"] == "checkout"]
-    yield checkouts[["event_id", "loan_id", "book_id", "accepted", "reject_reason"]]
+def _guard_state(spark: SparkSession, state: str, batch_id: int, stored_open: DataFrame
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Open loans and last judged event id per book as the latest batch
+    before ``batch_id`` left them; before any batch, the stored open loans."""
+    ledger = f"{state}/ledger"
+    prior = None
+    if io._exists(spark, ledger):
+        prior = spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if prior is None:
+        return stored_open, spark.createDataFrame([], LAST_EVENTS)
+    return (spark.read.schema(OPEN_LOANS).parquet(_batch_dir(f"{state}/open", prior)),
+            spark.read.schema(LAST_EVENTS).parquet(_batch_dir(f"{state}/last", prior)))
 
 
 def stream_checkout_guard(spark: SparkSession, root: str, store: str | None = None, source: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """One open loan per book over a stream of checkouts and returns.
 
-    Each book's open loans and last event id are streaming state; a book
-    seen for the first time starts from its stored open loans (a
-    stream-static join). Events of a book are judged in event-id order, and
-    a redelivered event id is skipped.
+    The state is two tables in the output folder, written per micro-batch:
+    each book's open loans (first the stored ones) and its last judged event
+    id. A micro-batch skips events at or below that id, judges the rest with
+    the batch judge (joins and pointer doubling, so a hot book spans many
+    tasks), and writes its decisions and the next state under its batch id.
+    A replayed batch reads the same prior state and overwrites its own
+    output, so a stop and resume changes nothing.
     """
     out, ckpt = _paths(spark, "stream_checkout_guard", store)
-    loans = io.read_table(spark, root, "loans")
+    state = f"{out}/state"
+    stored_open = (io.read_table(spark, root, "loans").filter(F.col("returned_on").isNull())
+                   .select("book_id", "loan_id").distinct())
     events = feed(spark, source or io.table_path(root, "loan_events"), "loan_events", max_files_per_trigger)
-    joined = events.select(*desk.EVENT_COLUMNS).join(desk.open_loans_by_book(loans), "book_id", "left")
-    decisions = joined.groupBy("book_id").applyInPandasWithState(
-        _guard, GUARD_OUTPUT, GUARD_STATE, "append", GroupStateTimeout.NoTimeout)
-    run(decisions.writeStream.format("parquet").option("path", f"{out}/decisions")
-        .option("checkpointLocation", f"{ckpt}/guard").outputMode("append"))
-    return spark.read.schema(GUARD_OUTPUT).parquet(f"{out}/decisions")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        open_loans, last_seen = _guard_state(spark, state, batch_id, stored_open)
+        ev = batch.select(*desk.EVENT_COLUMNS).dropDuplicates(["event_id"])
+        fresh = (ev.join(last_seen, "book_id", "left")
+                 .filter(F.col("_last").isNull() | (F.col("event_id") > F.col("_last"))).drop("_last"))
+        decided = desk.judge_events(fresh, open_loans.withColumn("returned_on", F.lit(None).cast("date"))).cache()
+        desk.checkout_decisions(decided).write.mode("overwrite").parquet(_batch_dir(f"{out}/decisions", batch_id))
+        # An accepted checkout opens its loan and an accepted return closes one.
+        change = decided.filter("accepted").select(
+            "book_id", "loan_id", F.when(F.col("kind") == "checkout", 1).otherwise(-1).alias("_d"))
+        still_open = (open_loans.select("book_id", "loan_id", F.lit(1).alias("_d")).unionByName(change)
+                      .groupBy("book_id", "loan_id").agg(F.sum("_d").alias("_n"))
+                      .filter(F.col("_n") > 0).select("book_id", "loan_id"))
+        still_open.write.mode("overwrite").parquet(_batch_dir(f"{state}/open", batch_id))
+        newest = (last_seen.unionByName(ev.groupBy("book_id").agg(F.max("event_id").alias("_last")))
+                  .groupBy("book_id").agg(F.max("_last").alias("_last")))
+        newest.write.mode("overwrite").parquet(_batch_dir(f"{state}/last", batch_id))
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
+            _batch_dir(f"{state}/ledger", batch_id))
+        decided.unpersist()
+
+    run(events.writeStream.foreachBatch(each).option("checkpointLocation", f"{ckpt}/guard"))
+    if not io._exists(spark, f"{out}/decisions"):
+        return spark.createDataFrame([], GUARD_OUTPUT)
+    return spark.read.parquet(f"{out}/decisions").select(*GUARD_OUTPUT.names)

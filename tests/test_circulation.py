@@ -93,11 +93,30 @@ def test_desk_events_return_frees_book(spark):
     assert set(changed) == {1, 21}
 
 
+def walk_book(events, open_loans):
+    """Row-by-row model of the desk rule for one book: ``(event_id,
+    accepted, reject_reason)`` per distinct event in event-id order."""
+    still_open, out, seen = list(open_loans), [], set()
+    for event_id, kind, loan_id in sorted((e[0], e[1], e[2]) for e in events):
+        if event_id in seen:
+            continue
+        seen.add(event_id)
+        if kind == "checkout":
+            ok = not still_open
+            if ok:
+                still_open.append(loan_id)
+            out.append((event_id, ok, None if ok else "Book is already on loan"))
+        else:
+            ok = loan_id in still_open
+            if ok:
+                still_open.remove(loan_id)
+            out.append((event_id, ok, None))
+    return out
+
+
 def test_desk_judge_matches_walk_on_random_events(spark):
     import random
 
-    import pandas as pd
-
     rng = random.Random(7)
     ts = dt.datetime(2026, 9, 2, 10, tzinfo=dt.timezone.utc)
     # Book 1 is hot: 400 events spread over several range partitions.
@@ -115,13 +134,11 @@ def test_desk_judge_matches_walk_on_random_events(spark):
     ev = spark.createDataFrame(events, SCHEMAS["loan_events"])
     got = {r.event_id: (r.accepted, r.reject_reason) for r in desk.judge_events(ev, _loans(spark, stored)).collect()}
 
-    frame = pd.DataFrame(events, columns=SCHEMAS["loan_events"].names)
     want = {}
-    for book, group in frame.groupby("book_id"):
+    for book in {e[3] for e in events}:
         start = [loan for loan, _, b, *_ in stored if b == book]
-        out, _, _ = desk.walk_book(group, start, None)
-        for r in out.itertuples():
-            want[r.event_id] = (bool(r.accepted), r.reject_reason)
+        for event_id, ok, reason in walk_book([e for e in events if e[3] == book], start):
+            want[event_id] = (ok, reason)
     assert got == want
     assert sum(a for a, _ in got.values()) > 20
 
