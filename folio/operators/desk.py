@@ -9,7 +9,7 @@ streaming job use it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,12 +75,11 @@ def judge_events(events: DataFrame, loans: DataFrame) -> DataFrame:
         .otherwise(F.max("_closed_at")).alias("_t0"))
     stored_returns = stored_close.filter(F.col("_closed_at").isNotNull()).select(F.col("_closed_at").alias("event_id"))
 
-    # The first return of each checkout's loan after it; the desc-ordered
-    # running frame keeps only the nearest later return.
-    later = Window.partitionBy(*key).orderBy(F.col("event_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    closes = ev.select("book_id", "loan_id", "event_id", "_out", F.last(
-        F.when(~F.col("_out"), F.col("event_id")), ignorenulls=True).over(later).alias("_closes")) \
-        .filter("_out").drop("_out")
+    # The first return of each checkout's loan after it, looked up over a
+    # range-partitioned order, so a much-repeated (book, loan) pair is split.
+    pairs = ev.select("book_id", "loan_id", "event_id", "_out", F.struct(*key).alias("_pair"))
+    closes = next_marked(pairs, "_pair", "event_id", ~F.col("_out"), "_closes") \
+        .filter("_out").drop("_out", "_pair")
     b = blocked.alias("b")
     c = closes.alias("c")
     live = (c.join(b, F.col("c.book_id").eqNullSafe(F.col("b.book_id")), "left")
