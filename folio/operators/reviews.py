@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from folio.functions.numeric import mean_rating, rating_average
 from folio.functions.ranking import dense_number, positions_within
 from folio.functions.text import is_hex24, strip
+from folio.session import shared_dir
 from folio.operators.resolve import attach_titles, resolve_book_ref
 
 REVIEW_COLUMNS = ["review_id", "book_id", "reviewer", "text", "rating", "created_at"]
@@ -86,49 +87,61 @@ def latest_reviews(requests: DataFrame, reviews: DataFrame, books: DataFrame) ->
     size counts as its magnitude. A request naming a book lists that book's
     reviews; one naming nothing, or a title that does not resolve, lists all.
 
-    Reviews are numbered once per book and once overall (dense numbering
-    without a single-task window); bounded requests are expanded into their
-    wanted positions and equi-joined to the numbered reviews, so no request
-    is paired with more reviews than it returns. An unlimited request returns
-    its whole candidate list; it is expanded into the position chunks of that
-    list and equi-joined on the chunk, so each join task holds one chunk of
-    reviews however large a book or the collection is.
+    A page-limited request needs at most the newest 200 reviews of its book
+    or overall: the per-book ones are a ``row_number() <= 200`` filter, which
+    Spark pre-limits in every partition before the shuffle, so a hot book
+    never reaches one task whole; the overall ones are a top-k. Requests are
+    expanded into their wanted positions and equi-joined to those.
+
+    An unlimited request returns its whole candidate list, so only then are
+    reviews numbered in full (dense numbering without a single-task window),
+    and per book only for the books such requests name. The request is
+    expanded into the position chunks of its list and equi-joined on the
+    chunk, so each join task holds one chunk of reviews.
     """
     refs = resolve_book_ref(requests, books)
     limits = requests.select("lookup_id", parse_limit("limit_arg", 50).alias("_raw"))
+    shared_dir(requests.sparkSession)
     reqs = (refs.join(limits, "lookup_id")
             .filter(F.col("_raw").isNotNull())
             .withColumn("_l", F.least(F.col("_raw"), F.lit(MAX_PAGE)))
-            .withColumn("_l", F.when(F.col("_l") == 0, F.lit(None)).otherwise(F.abs("_l"))))
+            .withColumn("_l", F.when(F.col("_l") == 0, F.lit(None)).otherwise(F.abs("_l")))
+            .checkpoint())
     docs = distinct_reviews(reviews).select(*REVIEW_COLUMNS)
     order = [F.col("created_at").desc_nulls_last(), F.col("review_id").desc_nulls_last()]
-    by_book = positions_within(docs, ["book_id"], order, "position")
-    overall = dense_number(docs, order, "position")
-    counts = docs.groupBy("book_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = docs.count()
-
+    cols = ["lookup_id", F.col("position").cast("int").alias("position"), *REVIEW_COLUMNS]
     one = reqs.filter(F.col("book_ref").isNotNull())
-    one_bounded = (one.filter(F.col("_l").isNotNull())
-                   .join(counts.withColumnRenamed("book_id", "book_ref"), "book_ref")
-                   .select("lookup_id", F.col("book_ref").alias("book_id"),
-                           F.explode(F.sequence(F.lit(1), F.least("_l", "_n").cast("int"))).alias("position")))
-    one_bounded = one_bounded.join(by_book, ["book_id", "position"])
-    one_all = (one.filter(F.col("_l").isNull())
-               .join(counts.withColumnRenamed("book_id", "book_ref"), "book_ref")
-               .select("lookup_id", F.col("book_ref").alias("book_id"), _chunks(F.col("_n")))
-               .join(by_book.withColumn("_chunk", _chunk_of("position")), ["book_id", "_chunk"]))
     every = reqs.filter(F.col("book_ref").isNull())
-    every_bounded = (every.filter(F.col("_l").isNotNull())
-                     .select("lookup_id", F.explode(F.sequence(F.lit(1), F.least("_l", F.lit(total)).cast("int")))
-                             .alias("position"))
-                     .filter(F.lit(total) > 0)
-                     .join(overall, "position"))
-    every_all = (every.filter(F.col("_l").isNull())
-                 .select("lookup_id", _chunks(F.lit(total)))
-                 .join(overall.withColumn("_chunk", _chunk_of("position")), "_chunk"))
-    cols = ["lookup_id", F.col("position").cast("int").alias("position"), *REVIEW_COLUMNS]
-    return (one_bounded.select(*cols).unionByName(one_all.select(*cols))
-            .unionByName(every_bounded.select(*cols)).unionByName(every_all.select(*cols)))
+
+    newest_by_book = (docs.withColumn("position", F.row_number().over(Window.partitionBy("book_id").orderBy(*order)))
+                      .filter(F.col("position") <= MAX_PAGE))
+    newest = docs.orderBy(*order).limit(MAX_PAGE) \
+        .withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    pages = F.explode(F.sequence(F.lit(1), F.col("_l").cast("int"))).alias("position")
+    parts = [
+        one.filter(F.col("_l").isNotNull()).select("lookup_id", F.col("book_ref").alias("book_id"), pages)
+        .join(newest_by_book, ["book_id", "position"]),
+        every.filter(F.col("_l").isNotNull()).select("lookup_id", pages).join(newest, "position"),
+    ]
+
+    whole_books = one.filter(F.col("_l").isNull()).select("lookup_id", F.col("book_ref").alias("book_id"))
+    if not whole_books.isEmpty():
+        subset = docs.join(whole_books.select("book_id").distinct(), "book_id", "left_semi")
+        by_book = positions_within(subset, ["book_id"], order, "position")
+        counts = subset.groupBy("book_id").agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(whole_books.join(counts, "book_id")
+                     .select("lookup_id", "book_id", _chunks(F.col("_n")))
+                     .join(by_book.withColumn("_chunk", _chunk_of("position")), ["book_id", "_chunk"]))
+    whole = every.filter(F.col("_l").isNull()).select("lookup_id")
+    if not whole.isEmpty():
+        overall = dense_number(docs, order, "position")
+        total = docs.count()
+        parts.append(whole.select("lookup_id", _chunks(F.lit(total)))
+                     .join(overall.withColumn("_chunk", _chunk_of("position")), "_chunk"))
+    out = parts[0].select(*cols)
+    for part in parts[1:]:
+        out = out.unionByName(part.select(*cols))
+    return out
 
 
 def _ranked_books(reviews: DataFrame) -> DataFrame:
