@@ -3,10 +3,12 @@ per name, and returns its whole result as a DataFrame."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import fingerprints, language, ngram_join, packing, quality, repeats, topk, toxicity
+from folio.llm import fingerprints, language, ngram_join, packing, pieces, quality, repeats, topk, toxicity
 from folio.llm.samples import bounded, labelled_texts, remainder
 
 #: Labelled rows that a classifier is fitted on, at most (about).
@@ -95,3 +97,14 @@ def word_tokens(text: str = "text"):
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Training batches that hold every document."""
     return packing.packed(table(spark, root, "documents").select("doc_id", word_tokens().alias("n_tokens")))
+
+
+def encoded_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text again.
+    `model` is a SentencePiece BPE file; by default the one in TOKENIZER_DIR."""
+    vocabulary = pieces.Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encode, decode = pieces.encoder(vocabulary), pieces.decoder(vocabulary)
+    text = F.coalesce("text", F.lit(""))
+    return (table(spark, root, "documents").select("doc_id", text.alias("text"), encode("text").alias("pieces"))
+            .select("doc_id", F.size("pieces").alias("n_pieces"), (decode("pieces") == F.col("text")).alias("restored"),
+                    "pieces"))
