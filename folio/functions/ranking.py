@@ -112,3 +112,21 @@ def next_marked(df: DataFrame, by: str, order: str, marked: Column, name: str) -
             .select(local["*"], carry["_carry"])
             .withColumn(name, F.coalesce("_local", "_carry"))
             .drop("_marked", "_mono", "_pid", "_local", "_carry"))
+
+
+def running_total(df: DataFrame, by: str, order: str, amount: Column, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``amount`` over the rows of the same ``by`` group
+    up to this row's ``order`` value, which must be unique in the group. A hot
+    group spans several range partitions: each sums its own rows and adds what
+    the earlier partitions of the group hold."""
+    ordered = (_materialised_order(df.withColumn("_amount", amount), [F.col(by), F.col(order)], None)
+               .withColumn("_pid", F.shiftright(F.col("_mono"), 33)))
+    so_far = Window.partitionBy(by, "_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ordered.groupBy(by, "_pid").agg(F.sum("_amount").alias("_sum"))
+              .select(F.col(by).alias("_by"), F.col("_pid").alias("_part"),
+                      F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    return (ordered.withColumn("_own", F.sum("_amount").over(so_far))
+            .join(before, F.col(by).eqNullSafe(F.col("_by")) & (F.col("_pid") == F.col("_part")))
+            .withColumn(name, F.col("_own") + F.col("_before"))
+            .drop("_amount", "_mono", "_pid", "_own", "_by", "_part", "_before"))

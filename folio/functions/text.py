@@ -65,14 +65,17 @@ def normalize_alnum(c: Column | str) -> Column:
 
 def is_hex24(c: Column | str) -> Column:
     """Exactly 24 hexadecimal digits of either case, nothing else."""
-    return F.coalesce(col(c).rlike("^[0-9a-fA-F]{24}$"), F.lit(False))
+    return F.coalesce(col(c).rlike(r"\A[0-9a-fA-F]{24}\z"), F.lit(False))
 
 
 def integer_text(c: Column | str) -> Column:
     """The integer a string spells with optional white space and sign, as a
-    decimal(38,0); NULL when it is not such a string or has over 38 digits."""
+    decimal(38,0); NULL when it is not such a string. Numbers of over 37 digits
+    count as 10^37 with their sign."""
     s = strip(c)
-    return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("decimal(38,0)"))
+    digits = F.length(F.regexp_replace(s, "^[+-]?0*", ""))
+    huge = F.concat(F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.lit("1" + "0" * 37))
+    return F.when(s.rlike(r"\A[+-]?[0-9]+\z"), F.when(digits > 37, huge).otherwise(s).try_cast("decimal(38,0)"))
 
 
 # The same folding and stripping written as DuckDB SQL, for reference queries.

@@ -13,7 +13,7 @@ from folio.functions.ranking import dense_number
 from folio.functions.text import blank_to_null, strip, strip_or_empty
 from folio.operators.resolve import resolve_titles
 from folio.session import shared_dir
-from folio.sources.payloads import field, is_number, json_value, kind, truthy
+from folio.sources.payloads import field, is_number, parse_json, kind, truthy
 
 REQUIRED_STRICT = "title, author, and image_url are required"
 REQUIRED_TITLE = "Title is required"
@@ -183,7 +183,7 @@ def ingest_reviews(submissions: DataFrame, books: DataFrame) -> DataFrame:
     # Parse once, then derive each field from materialised columns, so no
     # expression re-parses the body.
     names = ("book_id", "book_title", "reviewer", "text", "rating")
-    parsed_body = s.select("submission_id", F.try_parse_json("body").alias("_p"))
+    parsed_body = s.select("submission_id", parse_json(F.col("body")).alias("_p"))
     parsed_body = parsed_body.select("submission_id", "_p", kind(F.col("_p")).alias("_kp"))
     objects = parsed_body.select(
         "submission_id",
@@ -204,18 +204,19 @@ def ingest_reviews(submissions: DataFrame, books: DataFrame) -> DataFrame:
     parsed = fields.select("submission_id", _book_id_text(obj).alias("_ref"), title.alias("_title"),
                            reviewer.alias("reviewer"), text.alias("text"),
                            (bad_title | bad_reviewer | bad_text).alias("_bad"),
+                           bad_title.alias("_bad_title"),
                            missing.alias("_missing"), value.alias("_value"), integral.alias("_integral")
                            ).checkpoint()
     # Only rows without an explicit id and with a usable title are resolved;
     # the rest skip the join, so a common blank title never forms a hot key.
-    by_title = (F.col("_ref") == "") & (F.col("_title") != "") & ~F.col("_bad")
+    by_title = (F.col("_ref") == "") & (F.col("_title") != "") & ~F.col("_bad_title")
     need = parsed.filter(by_title)
     resolved = resolve_titles(need.select(F.col("_title").alias("probe")).distinct(), books)
     titled = need.join(resolved.select(F.col("probe").alias("_title"), F.col("book_id").alias("_resolved")),
                        "_title", "left")
     j = titled.unionByName(parsed.filter(~by_title).withColumn("_resolved", F.lit(None).cast("string")))
-    ref = F.when(F.col("_ref") != "", F.col("_ref")).otherwise(F.coalesce(F.col("_resolved"), F.lit("")))
-    j = j.withColumn("_ref", F.when(F.col("_bad"), F.col("_ref")).otherwise(ref))
+    j = j.withColumn("_ref", F.when(F.col("_ref") != "", F.col("_ref"))
+                     .otherwise(F.coalesce(F.col("_resolved"), F.lit(""))))
     in_range = (F.col("_value") >= 1) & (F.col("_value") <= 5)
     reason = (F.when(F.col("_bad"), F.lit(INVALID_TYPE))
               .when((F.col("_ref") == "") | (F.col("reviewer") == "") | F.col("_missing"), F.lit(REVIEW_REQUIRED))
@@ -231,15 +232,17 @@ def new_review_ids(accepted: DataFrame, existing: DataFrame, key: str = "submiss
     """``key, review_id``: a fresh 24-digit lower-case hex id per row.
 
     Like a document-store id, the first 8 digits are the arrival second; the
-    other 16 hash the submission id, so replays give the same id. An id that
-    collides with a stored one takes its second candidate.
+    other 16 hash the submission id, so replays give the same id. An id that a
+    review of another time already has is taken, and the row gets its second
+    candidate; a stored review of the same id and time is this very submission.
     """
     def candidate(salt: str) -> Column:
         secs = F.lpad(F.lower(F.hex(F.unix_seconds(F.col(stamp)))), 8, "0")
         tail = F.lpad(F.lower(F.hex(F.xxhash64(F.col(key), F.lit(salt)))), 16, "0")
         return F.substring(F.concat(secs, tail), -24, 24)
 
-    c = accepted.select(key, candidate("review").alias("_a"), candidate("review-2").alias("_b"))
-    taken = existing.select(F.col("review_id").alias("_a")).distinct().withColumn("_taken", F.lit(True))
-    return c.join(taken, "_a", "left").select(
-        key, F.when(F.col("_taken"), F.col("_b")).otherwise(F.col("_a")).alias("review_id"))
+    c = accepted.select(key, F.date_trunc("millisecond", F.col(stamp)).alias("_at"),
+                        candidate("review").alias("_a"), candidate("review-2").alias("_b"))
+    stored = existing.groupBy(F.col("review_id").alias("_a")).agg(F.min("created_at").alias("_stored_at"))
+    return c.join(stored, "_a", "left").select(
+        key, F.when(F.col("_stored_at") != F.col("_at"), F.col("_b")).otherwise(F.col("_a")).alias("review_id"))

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.session import shared_dir
 from folio.functions.text import contains_pattern, fold, like, normalize_alnum, sql_fold, sql_strip, strip
 from folio.operators.textjoin import best_simple_matches, candidate_pairs
 
@@ -80,6 +81,7 @@ def resolve_titles(probes: DataFrame, books: DataFrame) -> DataFrame:
     The probe set and each tier's answers (one row per probe) are
     checkpointed, so a later tier never recomputes an earlier one.
     """
+    shared_dir(probes.sparkSession)
     probes = probes.select("probe").distinct().checkpoint()
     t1 = resolve_title_exact(probes, books).filter(F.col("book_id").isNotNull()) \
         .withColumn("match_tier", F.lit(1)).checkpoint()
@@ -103,17 +105,18 @@ def resolve_book_ref(requests: DataFrame, books: DataFrame, key: str = "lookup_i
     non-blank stripped title goes through the resolver (source 'title',
     NULL when unresolved); otherwise NULL with source 'none'.
     """
-    r = requests.select(key, strip(id_col).alias("_id"), strip(title_col).alias("_title"))
-    by_title = r.filter(F.coalesce(F.col("_id"), F.lit("")) == "").filter(F.coalesce(F.col("_title"), F.lit("")) != "")
+    r = requests.select(key, F.coalesce(strip(id_col), F.lit("")).alias("_id"),
+                        F.coalesce(strip(title_col), F.lit("")).alias("_title"))
+    # Only requests that need their title looked up are joined, so those
+    # without one never share a key.
+    needs_title = (F.col("_id") == "") & (F.col("_title") != "")
+    by_title = r.filter(needs_title)
     resolved = resolve_titles(by_title.select(F.col("_title").alias("probe")), books)
-    r = r.join(resolved.withColumnRenamed("probe", "_title").withColumnRenamed("book_id", "_resolved"),
-               "_title", "left")
-    has_id = F.coalesce(F.col("_id"), F.lit("")) != ""
-    has_title = F.coalesce(F.col("_title"), F.lit("")) != ""
-    return r.select(
-        key,
-        F.when(has_id, F.col("_id")).when(has_title, F.col("_resolved")).alias("book_ref"),
-        F.when(has_id, F.lit("id")).when(has_title, F.lit("title")).otherwise(F.lit("none")).alias("source"))
+    titled = (by_title.join(resolved.select(F.col("probe").alias("_title"), "book_id"), "_title", "left")
+              .select(key, F.col("book_id").alias("book_ref"), F.lit("title").alias("source")))
+    return titled.unionByName(r.filter(~needs_title).select(
+        key, F.nullif(F.col("_id"), F.lit("")).alias("book_ref"),
+        F.when(F.col("_id") != "", F.lit("id")).otherwise(F.lit("none")).alias("source")))
 
 
 def attach_titles(book_ids: DataFrame, books: DataFrame, col: str = "book_id") -> DataFrame:

@@ -42,6 +42,16 @@ def book_rating_summary(reviews: DataFrame) -> DataFrame:
                     F.col("review_count").cast("long").alias("review_count"))
 
 
+def review_activity_by_reviewer(reviews: DataFrame) -> DataFrame:
+    """Number of reviews, average rating and first and latest review of every
+    reviewer, with copies of a review counted once."""
+    return (distinct_reviews(reviews).groupBy("reviewer")
+            .agg(F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("_total"),
+                 F.min("created_at").alias("first_review_at"), F.max("created_at").alias("latest_review_at"))
+            .select("reviewer", "review_count", rating_average(F.col("_total"), F.col("review_count")).alias("avg_rating"),
+                    "first_review_at", "latest_review_at"))
+
+
 def rating_summary(requests: DataFrame, reviews: DataFrame, books: DataFrame) -> DataFrame:
     """Average rating per average-rating request, which names a book by id or title."""
     refs = resolve_book_ref(requests, books)
@@ -59,10 +69,13 @@ def rating_summary(requests: DataFrame, reviews: DataFrame, books: DataFrame) ->
 
 def parse_limit(arg, default: int):
     """The integer a request argument spells (NULL argument gives the
-    default); NULL when it does not spell an integer."""
+    default); NULL when it does not spell an integer. Numbers of more than 18
+    digits count as 10^18 with their sign."""
     s = strip(arg)
+    digits = F.length(F.regexp_replace(s, "^[+-]?0*", ""))
+    huge = F.when(s.startswith("-"), -10 ** 18).otherwise(10 ** 18)
     return F.when(F.col(arg).isNull() if isinstance(arg, str) else arg.isNull(), F.lit(default).cast("long")) \
-        .when(s.rlike("^[+-]?[0-9]{1,18}$"), s.try_cast("long"))
+        .when(s.rlike(r"\A[+-]?[0-9]+\z"), F.when(digits > 18, huge).otherwise(s.try_cast("long")))
 
 
 # Positions per chunk when an unlimited listing is joined to its reviews.
@@ -87,13 +100,14 @@ def latest_reviews(requests: DataFrame, reviews: DataFrame, books: DataFrame) ->
     size counts as its magnitude. A request naming a book lists that book's
     reviews; one naming nothing, or a title that does not resolve, lists all.
 
-    A page-limited request needs at most the newest 200 reviews of its book
+    A request for up to 200 reviews needs at most the newest 200 reviews of its book
     or overall: the per-book ones are a ``row_number() <= 200`` filter, which
     Spark pre-limits in every partition before the shuffle, so a hot book
     never reaches one task whole; the overall ones are a top-k. Requests are
     expanded into their wanted positions and equi-joined to those.
 
-    An unlimited request returns its whole candidate list, so only then are
+    An unlimited request returns its whole candidate list, and a negative size
+    can ask for more than 200, so only then are
     reviews numbered in full (dense numbering without a single-task window),
     and per book only for the books such requests name. The request is
     expanded into the position chunks of its list and equi-joined on the
@@ -112,6 +126,7 @@ def latest_reviews(requests: DataFrame, reviews: DataFrame, books: DataFrame) ->
     cols = ["lookup_id", F.col("position").cast("int").alias("position"), *REVIEW_COLUMNS]
     one = reqs.filter(F.col("book_ref").isNotNull())
     every = reqs.filter(F.col("book_ref").isNull())
+    paged = F.coalesce(F.col("_l") <= MAX_PAGE, F.lit(False))
 
     newest_by_book = (docs.withColumn("position", F.row_number().over(Window.partitionBy("book_id").orderBy(*order)))
                       .filter(F.col("position") <= MAX_PAGE))
@@ -119,25 +134,28 @@ def latest_reviews(requests: DataFrame, reviews: DataFrame, books: DataFrame) ->
         .withColumn("position", F.row_number().over(Window.orderBy(*order)))
     pages = F.explode(F.sequence(F.lit(1), F.col("_l").cast("int"))).alias("position")
     parts = [
-        one.filter(F.col("_l").isNotNull()).select("lookup_id", F.col("book_ref").alias("book_id"), pages)
+        one.filter(paged).select("lookup_id", F.col("book_ref").alias("book_id"), pages)
         .join(newest_by_book, ["book_id", "position"]),
-        every.filter(F.col("_l").isNotNull()).select("lookup_id", pages).join(newest, "position"),
+        every.filter(paged).select("lookup_id", pages).join(newest, "position"),
     ]
 
-    whole_books = one.filter(F.col("_l").isNull()).select("lookup_id", F.col("book_ref").alias("book_id"))
+    wanted = F.coalesce(F.col("_l"), F.lit((1 << 63) - 1)).alias("_wanted")
+    whole_books = one.filter(~paged).select("lookup_id", F.col("book_ref").alias("book_id"), wanted)
     if not whole_books.isEmpty():
         subset = docs.join(whole_books.select("book_id").distinct(), "book_id", "left_semi")
         by_book = positions_within(subset, ["book_id"], order, "position")
         counts = subset.groupBy("book_id").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(whole_books.join(counts, "book_id")
-                     .select("lookup_id", "book_id", _chunks(F.col("_n")))
-                     .join(by_book.withColumn("_chunk", _chunk_of("position")), ["book_id", "_chunk"]))
-    whole = every.filter(F.col("_l").isNull()).select("lookup_id")
+                     .select("lookup_id", "book_id", "_wanted", _chunks(F.least("_n", "_wanted")))
+                     .join(by_book.withColumn("_chunk", _chunk_of("position")), ["book_id", "_chunk"])
+                     .filter(F.col("position") <= F.col("_wanted")))
+    whole = every.filter(~paged).select("lookup_id", wanted)
     if not whole.isEmpty():
         overall = dense_number(docs, order, "position")
         total = docs.count()
-        parts.append(whole.select("lookup_id", _chunks(F.lit(total)))
-                     .join(overall.withColumn("_chunk", _chunk_of("position")), "_chunk"))
+        parts.append(whole.select("lookup_id", "_wanted", _chunks(F.least(F.lit(total).cast("long"), F.col("_wanted"))))
+                     .join(overall.withColumn("_chunk", _chunk_of("position")), "_chunk")
+                     .filter(F.col("position") <= F.col("_wanted")))
     out = parts[0].select(*cols)
     for part in parts[1:]:
         out = out.unionByName(part.select(*cols))
@@ -211,14 +229,16 @@ def delete_reviews(deletions: DataFrame, reviews: DataFrame) -> DataFrame:
     reqs = deletions.dropDuplicates(["deletion_id"]).select(
         "deletion_id", "requested_at",
         F.when(is_hex24("review_id"), F.lower("review_id")).alias("review_id"))
-    stored = reviews.select("review_id").distinct().withColumn("_stored", F.lit(True))
-    j = reqs.join(stored, "review_id", "left")
-    first = F.row_number().over(Window.partitionBy("review_id").orderBy("requested_at", "deletion_id"))
-    return j.select(
+    valid = reqs.filter(F.col("review_id").isNotNull())
+    # the request that deletes each stored review; invalid requests never meet a join or a group
+    first = (valid.groupBy("review_id").agg(F.min(F.struct("requested_at", "deletion_id")).alias("_first"))
+             .join(reviews.select("review_id").distinct(), "review_id", "left_semi")
+             .select(F.col("_first.deletion_id").alias("deletion_id"), F.lit(True).alias("_deletes")))
+    judged = valid.join(first, "deletion_id", "left").select(
         "deletion_id", "review_id",
-        F.when(F.col("review_id").isNull(), F.lit("invalid"))
-        .when(F.col("_stored") & (first == 1), F.lit("deleted"))
-        .otherwise(F.lit("absent")).alias("outcome"))
+        F.when(F.col("_deletes"), F.lit("deleted")).otherwise(F.lit("absent")).alias("outcome"))
+    return judged.unionByName(reqs.filter(F.col("review_id").isNull())
+                              .select("deletion_id", "review_id", F.lit("invalid").alias("outcome")))
 
 
 def apply_review_deletions(deletions: DataFrame, reviews: DataFrame) -> DataFrame:

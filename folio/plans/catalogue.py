@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import catalog, resolve, reviews
 from folio.plans.common import load, output_store
+from folio.sources import exports
 from folio.sources import tables as io
 from folio.sources.schemas import SCHEMAS
 
@@ -192,3 +193,25 @@ def answer_lookups(spark: SparkSession, root: str) -> DataFrame:
         "lookup_id", "route", F.lit(500).alias("status"), F.lit(None).cast("int").alias("position"),
         F.to_json(F.struct(F.lit("invalid literal for int()").alias("error"))).alias("payload"))
     return books_rows.unionByName(review_rows).unionByName(avg_rows).unionByName(top_rows).unionByName(error_rows)
+
+
+def review_activity_by_reviewer(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_activity_by_reviewer(io.read_table(spark, root, "reviews"))
+
+
+def import_review_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Reviews of an exported collection; unreadable lines go to a quarantine
+    table in the store."""
+    out = output_store(spark, "import_review_export", store)
+    parsed = io.materialise(exports.parse_review_export(io.read_table(spark, root, "review_exports")), out, "parsed_export")
+    parsed.filter(F.col("review_id").isNull()).select("line_id", "document").write.mode("overwrite").parquet(
+        io.table_path(out, "unreadable_lines"))
+    return exports.imported_reviews(parsed)
+
+
+def export_reviews_json(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write all reviews as JSON lines and return them as read back."""
+    path = f"{output_store(spark, 'export_reviews_json', store)}/reviews.jsonl"
+    records = exports.review_records(reviews.distinct_reviews(io.read_table(spark, root, "reviews")))
+    records.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(records.schema).json(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.ranking import positions_within
 from folio.operators import desk, generate, integrity, lending, reports
-from folio.plans.common import AS_OF, LOAD_DATE, copy_into, load, output_store
+from folio.plans.common import AS_OF, LOAD_DATE, append_to, current, load, output_store
 from folio.sources import tables as io
 from folio.sources.schemas import CIRCULATION, SCHEMAS, SHIFTS
 
@@ -179,13 +180,12 @@ def return_loans(spark: SparkSession, root: str, store: str | None = None, as_of
 def manual_late_fee(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF,
                     amount: str = "7.50") -> DataFrame:
     """The scripted manual fee on the highest-id loan if it came back late;
-    appends to a copy of fines in the store."""
+    appends it to the fines in the store."""
     out = output_store(spark, "manual_late_fee", store)
-    t = load(spark, root, "fines", "loans")
-    new, report = lending.manual_late_fee(t["fines"], t["loans"], as_of, None, amount)
-    new = new.cache()
-    copy_into(spark, root, out, "fines")
-    io.append_rows(spark, new, out, "fines")
+    fines, loans = (current(spark, root, out, name) for name in ("fines", "loans"))
+    new, report = lending.manual_late_fee(fines, loans, as_of, None, amount)
+    report = io.materialise(report, out, "manual_fee_report")
+    append_to(spark, new, root, out, "fines")
     return report
 
 
@@ -193,14 +193,14 @@ def return_with_late_fee(spark: SparkSession, root: str, store: str | None = Non
     """Return the loans named by desk return events, then charge the manual
     fee on those that came back after their due date."""
     out = output_store(spark, "return_with_late_fee", store)
-    t = load(spark, root, "fines", "loans", "loan_events")
+    t = load(spark, root, "loans", "loan_events")
     new_loans, changed = lending.return_loans(t["loans"], as_of, _return_targets(t["loan_events"]))
     loans_now = io.materialise(new_loans, out, "loans")
     changed_now = io.materialise(changed, out, "returned")
-    fines_rows, report = lending.manual_late_fee(t["fines"], loans_now, as_of, changed_now.select("loan_id"))
-    fines_rows = fines_rows.cache()
-    copy_into(spark, root, out, "fines")
-    io.append_rows(spark, fines_rows, out, "fines")
+    fines_rows, report = lending.manual_late_fee(current(spark, root, out, "fines"), loans_now, as_of,
+                                                 changed_now.select("loan_id"))
+    report = io.materialise(report, out, "manual_fee_report")
+    append_to(spark, fines_rows, root, out, "fines")
     return report
 
 
@@ -234,21 +234,20 @@ def circulation_mutations(spark: SparkSession, root: str, store: str | None = No
 # -------------------------------------------------------------------- fines
 
 def _append_fines(spark: SparkSession, root: str, out: str, new: DataFrame) -> DataFrame:
-    new = io.materialise(new, out, "new_fines")
-    copy_into(spark, root, out, "fines")
-    io.append_rows(spark, new, out, "fines")
+    new = io.materialise(new, out, f"new_fines_{uuid.uuid4().hex[:12]}")
+    append_to(spark, new, root, out, "fines")
     return new
 
 
 def assess_overdue_fines(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF) -> DataFrame:
     out = output_store(spark, "assess_overdue_fines", store)
-    t = load(spark, root, "loans", "fines")
+    t = {name: current(spark, root, out, name) for name in ("loans", "fines")}
     return _append_fines(spark, root, out, lending.assess_overdue_fines(t["loans"], t["fines"], as_of))
 
 
 def assess_late_return_fines(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     out = output_store(spark, "assess_late_return_fines", store)
-    t = load(spark, root, "loans", "fines")
+    t = {name: current(spark, root, out, name) for name in ("loans", "fines")}
     return _append_fines(spark, root, out, lending.assess_late_return_fines(t["loans"], t["fines"]))
 
 
@@ -257,7 +256,7 @@ def top_up_fines(spark: SparkSession, root: str, store: str | None = None, as_of
     """Top the fines table up to ``minimum`` rows; by default to its current
     size plus ``grow_by``."""
     out = output_store(spark, "top_up_fines", store)
-    t = load(spark, root, "fines", "loans")
+    t = {name: current(spark, root, out, name) for name in ("loans", "fines")}
     count = t["fines"].count()
     target = count + grow_by if minimum is None else minimum
     return _append_fines(spark, root, out, lending.top_up_fines(t["fines"], t["loans"], as_of, target,
@@ -268,7 +267,7 @@ def assess_fines(spark: SparkSession, root: str, store: str | None = None, as_of
                  minimum: int = 10) -> DataFrame:
     """Overdue, late-return and top-up fines in one run."""
     out = output_store(spark, "assess_fines", store)
-    t = load(spark, root, "loans", "fines")
+    t = {name: current(spark, root, out, name) for name in ("loans", "fines")}
     return _append_fines(spark, root, out, lending.assess_fines(t["loans"], t["fines"], as_of, minimum))
 
 
@@ -339,14 +338,22 @@ def seed_demo_library(spark: SparkSession, root: str, store: str | None = None,
 
 
 def reset_and_reload(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF) -> DataFrame:
-    """Empty the five circulation tables child-first (each written empty over
-    a copy of the snapshot), then reload them parent-first with the seed."""
+    """Write the five circulation tables empty, child-first, then reload them
+    parent-first with the seed."""
     out = output_store(spark, "reset_and_reload", store)
-    for name in reversed(CIRCULATION):
-        copy_into(spark, root, out, name)
     for name in reversed(CIRCULATION):
         io.write_table(spark.createDataFrame([], SCHEMAS[name]), out, name)
     seeded = _seed_tables(spark, as_of)
     for name in CIRCULATION:
         io.write_table(seeded[name], out, name)
     return io.table_census(spark, out, CIRCULATION)
+
+
+def overdue_loans_by_due_week(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = load(spark, root, "loans", "books")
+    return reports.overdue_loans_by_due_week(t["loans"], t["books"], as_of)
+
+
+def fines_ledger(spark: SparkSession, root: str) -> DataFrame:
+    t = load(spark, root, "fines", "loans", "students", "books")
+    return reports.fines_ledger(t["fines"], t["loans"], t["students"], t["books"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import ingest, oplog
 from folio.operators.lending import max_id
-from folio.plans.common import copy_into, load, output_store
+from folio.plans.common import append_to, current, load, output_store
 from folio.sources import tables as io
 from folio.sources.payloads import parse_payloads as parse
 from folio.sources.schemas import SCHEMAS
@@ -35,12 +35,11 @@ def ingest_books_bulk(spark: SparkSession, root: str, store: str | None = None)
     """Per-list inserted counts; the inserted items are appended to books."""
     out = output_store(spark, "ingest_books_bulk", store)
     items = _items(spark, root, "/api/seed")
-    books = io.read_table(spark, root, "books")
+    books = current(spark, root, out, "books")
     inserted = ingest.bulk_items(items).filter(F.col("outcome") == "inserted")
     numbered = ingest.assign_ids(inserted, ["submission_id", "item_index"], max_id(books, "book_id"))
-    copy_into(spark, root, out, "books")
-    io.append_rows(spark, numbered.select("book_id", "title", "author", "image_url", "publication_year"),
-                   out, "books")
+    append_to(spark, numbered.select("book_id", "title", "author", "image_url", "publication_year"),
+              root, out, "books")
     return io.materialise(ingest.ingest_books_bulk(items), out, "bulk_counts")
 
 
@@ -58,21 +57,20 @@ def assign_ids(spark: SparkSession, root: str, high_water: int | None = None) ->
 
 
 def append_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Append accepted legacy-route books to a copy of the catalogue."""
+    """Append accepted legacy-route books to the catalogue."""
     out = output_store(spark, "append_rows", store)
-    books = io.read_table(spark, root, "books")
+    books = current(spark, root, out, "books")
     numbered = ingest.assign_ids(_lenient_accepted(spark, root), ["submission_id"], max_id(books, "book_id"))
     new = io.materialise(numbered.select("book_id", "title", "author", "image_url", "publication_year"),
                          out, "new_books")
-    copy_into(spark, root, out, "books")
-    return io.append_rows(spark, new, out, "books")
+    return append_to(spark, new, root, out, "books")
 
 
 def ingest_book_submissions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The whole book-ingest job over every submission route."""
     out = output_store(spark, "ingest_book_submissions", store)
-    t = load(spark, root, "book_submissions", "books")
-    return run_book_ingest(spark, t["book_submissions"], max_id(t["books"], "book_id"), out, root)
+    books = current(spark, root, out, "books")
+    return run_book_ingest(spark, io.read_table(spark, root, "book_submissions"), max_id(books, "book_id"), out, root)
 
 
 def run_book_ingest(spark: SparkSession, submissions: DataFrame, base_id: int, out: str,
@@ -86,10 +84,11 @@ def run_book_ingest(spark: SparkSession, submissions: DataFrame, base_id: int, o
                                  (F.col("o.submission_id") == F.col("n.submission_id"))
                                  & F.col("o.item_index").eqNullSafe(F.col("n.item_index")), "left") \
         .select("o.submission_id", "o.item_index", "o.outcome", "o.reason", "n.book_id")
-    if root is not None:
-        copy_into(spark, root, out, "books")
-    io.append_rows(spark, numbered.select("book_id", "title", "author", "image_url", "publication_year"),
-                   out, "books")
+    new = numbered.select("book_id", "title", "author", "image_url", "publication_year")
+    if root is None:
+        io.append_rows(spark, new, out, "books")
+    else:
+        append_to(spark, new, root, out, "books")
     io.write_table(outcomes.filter(F.col("outcome") == "rejected"), out, "book_quarantine")
     bulk = outcomes.filter(F.col("item_index").isNotNull()).join(
         submissions.filter(F.col("route") == "/api/seed").select("submission_id"), "submission_id", "left_semi")
@@ -118,15 +117,15 @@ def review_ingest_rows(checked: DataFrame, submissions: DataFrame, existing: Dat
 
 
 def ingest_review_submissions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The whole review-ingest job: stamp and append accepted reviews to a
-    copy of the reviews table, quarantine the rest. Appends skip review ids
+    """The whole review-ingest job: stamp and append accepted reviews to
+    the reviews table, quarantine the rest. Appends skip review ids
     already stored, so a rerun appends nothing."""
     out = output_store(spark, "ingest_review_submissions", store)
-    t = load(spark, root, "review_submissions", "books", "reviews")
+    t = load(spark, root, "review_submissions", "books") | {"reviews": current(spark, root, out, "reviews")}
     rows = io.materialise(review_ingest_rows(ingest.ingest_reviews(t["review_submissions"], t["books"]),
                                              t["review_submissions"], t["reviews"]), out, "review_outcomes")
-    copy_into(spark, root, out, "reviews")
-    append_new_reviews(spark, rows, out)
+    accepted = rows.filter(F.col("reject_reason").isNull()).select(*SCHEMAS["reviews"].names)
+    append_to(spark, accepted.join(t["reviews"].select("review_id"), "review_id", "left_anti"), root, out, "reviews")
     io.write_table(rows.filter(F.col("reject_reason").isNotNull()), out, "review_quarantine")
     return rows.select("submission_id", "review_id", "book_id", "created_at", "reject_reason")
 

@@ -7,7 +7,7 @@ known: a number is never mistaken for text, and falsy values (null, false,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BOOK_FIELDS = ["title", "author", "image_url", "publication_year"]
@@ -39,10 +39,17 @@ def truthy(v: Column, k: Column | None = None) -> Column:
             .otherwise(F.lit(True)))
 
 
-def json_value(body: Column) -> Column:
-    """The parsed body when it is truthy JSON, else NULL ("no value")."""
-    v = F.try_parse_json(body)
-    return F.when(truthy(v), v)
+def parse_json(body: Column) -> Column:
+    """The JSON value a body holds, NULL when it is malformed.
+
+    Spark's parser stops after the first value, so the body is parsed as the
+    only element of a list and as the only field of an object: text after the
+    value breaks at least one of them. Of repeated keys the last one counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def field(obj: Column, name: str) -> Column:
@@ -92,7 +99,7 @@ def parse_payloads(submissions: DataFrame) -> DataFrame:
     """
     json_body = is_json_type(F.col("content_type"))
     s = submissions.select("submission_id", "route", "body", json_body.alias("_json"),
-                           F.when(json_body, F.try_parse_json("body")).alias("_p"))
+                           F.when(json_body, parse_json(F.col("body"))).alias("_p"))
     s = s.select("submission_id", "route", "body", "_json", "_p", kind(F.col("_p")).alias("_kp"))
     s = s.select("submission_id", "route", "body", "_json",
                  F.when(truthy(F.col("_p"), F.col("_kp")), F.col("_p")).alias("_v"))

@@ -32,6 +32,7 @@ SCHEMAS: dict[str, T.StructType] = {
                                   ("body", _S)),
     "book_submissions": _schema(("submission_id", _L), ("received_at", _TS), ("route", _S),
                                 ("content_type", _S), ("body", _S)),
+    "review_exports": _schema(("line_id", _L), ("document", _S)),
     "lookups": _schema(("lookup_id", _L), ("requested_at", _TS), ("route", _S), ("q", _S),
                        ("book_id", _S), ("title", _S), ("limit_arg", _S), ("min_reviews_arg", _S)),
     "review_deletions": _schema(("deletion_id", _L), ("requested_at", _TS), ("review_id", _S)),

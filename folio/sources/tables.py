@@ -82,11 +82,12 @@ def read_review_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reviews").dropDuplicates(["review_id"])
 
 
-def append_rows(spark: SparkSession, rows: DataFrame, root: str, name: str) -> DataFrame:
+def append_rows(spark: SparkSession, rows: DataFrame, root: str, name: str, folder: str | None = None) -> DataFrame:
     """Append rows to a table by column name, creating it if absent.
 
     Columns the rows lack are NULL; columns the table lacks are an error.
-    Returns the table after the append.
+    ``folder`` names another folder under ``root`` for rows of this table's
+    form. Returns the table after the append.
     """
     schema = SCHEMAS[name]
     extra = set(rows.columns) - set(schema.names)
@@ -95,13 +96,9 @@ def append_rows(spark: SparkSession, rows: DataFrame, root: str, name: str) -> D
     aligned = rows.select([
         (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields])
-    aligned.write.mode("append").parquet(table_path(root, name))
-    return read_table(spark, root, name)
-
-
-def stored_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names of a stored Parquet table, merged over all its files."""
-    return spark.read.option("mergeSchema", "true").parquet(path).columns
+    path = table_path(root, folder or name)
+    aligned.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def evolve_schema(spark: SparkSession, path: str,

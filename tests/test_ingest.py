@@ -107,6 +107,8 @@ def test_new_review_ids_are_fresh_and_stable(spark):
     b = {r.submission_id: r.review_id for r in ingest.new_review_ids(subs, existing).collect()}
     assert a == b and len(set(a.values())) == 50
     assert all(len(v) == 24 and v == v.lower() and int(v, 16) >= 0 for v in a.values())
-    taken = spark.createDataFrame([(a[1], "1", "r", "", 3, T0)], SCHEMAS["reviews"])
-    c = {r.submission_id: r.review_id for r in ingest.new_review_ids(subs, taken).collect()}
-    assert c[1] != a[1] and c[2] == a[2]
+    own, other = (spark.createDataFrame([(a[1], "1", "r", "", 3, at)], SCHEMAS["reviews"])
+                  for at in (T0, T0 + dt.timedelta(days=1)))
+    ids = lambda stored: {r.submission_id: r.review_id for r in ingest.new_review_ids(subs, stored).collect()}
+    assert ids(own) == a  # an earlier run stored this very submission
+    assert ids(other)[1] != a[1] and ids(other)[2] == a[2]
