@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.ranking import positions_within
+from folio.session import shared_dir
 
 MAX_LENGTH = 4096     # tokens of the longest piece a model takes
 BUCKETS = 12
@@ -60,9 +61,11 @@ def packed(docs: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS
     (0 or null) have nothing to pack and give no row. Equal lengths are ordered
     by doc_id; other columns of `docs` are ignored.
     """
+    shared_dir(docs.sparkSession)
+    # lengths may be costly to count and are read more than once
+    docs = docs.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens")).filter("n_tokens > 0").checkpoint()
     first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(max_length).cast("long")))
-    pieces = (docs.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens")).filter("n_tokens > 0")
-              .select("doc_id", "n_tokens", first.alias("first_token"))
+    pieces = (docs.select("doc_id", "n_tokens", first.alias("first_token"))
               .select("doc_id", F.floor(F.col("first_token") / max_length).cast("int").alias("piece"), "first_token",
                       F.least(F.lit(max_length), F.col("n_tokens") - F.col("first_token")).cast("int").alias("n_tokens")))
     # at most max_length rows reach the driver

@@ -1,6 +1,6 @@
 """Subword encoding and decoding with a SentencePiece BPE vocabulary.
 
-A batch of texts is encoded at once. Its distinct words are laid end to end
+A batch of texts is encoded at once. Its words that are new are laid end to end
 and indexed by a suffix array, in which a binary search for every vocabulary
 piece gives all places where the piece occurs. Each occurrence is an edge from
 its start to its end. Edges are sorted by end position and relaxed in that
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ SPACE = "\u2581"        # stands for a space inside pieces
 _BATCH = 1 << 22        # characters encoded at once
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _UNKNOWN = -1
+#: Encoded words that an encoder remembers before it starts afresh.
+REMEMBERED = 500_000
 
 
 @dataclass
@@ -73,13 +76,22 @@ class Encoder:
         self.width = max(map(len, self.pieces), default=1)
         self.lengths = np.array([len(x) for x in self.pieces], np.int64)
         self.numbers = np.array([vocabulary.ids[x] for x in self.pieces], np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for a null or empty one."""
-        words: dict[str, int] = {}
+        if len(self.words) > REMEMBERED:
+            self._forget()
+        words, before = self.words, len(self.words)
         lists = [np.array([words.setdefault(word, len(words)) for word in _WORD.findall(SPACE + text.replace(" ", SPACE))],
                           np.int64) if text else np.zeros(0, np.int64) for text in texts]
-        ids, starts = self._encode_words(list(words))
+        fresh, begin = self._encode_words(list(islice(words, before, None)))
+        self.ids = ids = np.append(self.ids, fresh)
+        self.starts = starts = np.append(self.starts, begin[1:] + self.starts[-1])
         sizes = np.diff(starts)
         result = []
         for chosen in lists:
