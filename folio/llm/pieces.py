@@ -23,11 +23,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "\u2581"        # stands for a space inside pieces
-_BATCH = 1 << 22        # characters encoded at once
+_BATCH = 1 << 21        # characters encoded at once
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _UNKNOWN = -1
 #: Encoded words that an encoder remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 @dataclass
