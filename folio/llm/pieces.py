@@ -1,12 +1,14 @@
 """Subword encoding and decoding with a SentencePiece BPE vocabulary.
 
-A batch of texts is encoded at once. Its words that are new are laid end to end
-and indexed by a suffix array, in which a binary search for every vocabulary
-piece gives all places where the piece occurs. Each occurrence is an edge from
+A batch of texts is encoded at once. It is cut between characters that stand
+side by side in no piece, so no piece ever spans a cut, and equal stretches are
+told by a 64-bit hash and encoded once. The new ones are laid end to end and
+indexed by a suffix array, in which a binary search for every vocabulary piece
+gives all places where the piece occurs. Each occurrence is an edge from
 its start to its end. Edges are sorted by end position and relaxed in that
-order, for all words together: an edge survives if the piece may follow the
+order, for all stretches together: an edge survives if the piece may follow the
 one that ends at its start. In byte-pair encoding exactly one edge survives at
-every position, and the surviving edges back from a word's end are its pieces.
+every position, and the surviving edges back from a stretch's end are its pieces.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,12 +23,21 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from folio.llm.wordhash import hash_words, mix
+
 SPACE = "\u2581"        # stands for a space inside pieces
-_BATCH = 1 << 21        # characters encoded at once
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_BATCH = 1 << 19        # characters encoded at once
 _UNKNOWN = -1
-#: Encoded words that an encoder remembers before it starts afresh.
+#: Encoded stretches that an encoder remembers before it starts afresh.
 REMEMBERED = 200_000
+_CHARACTERS = 0x110000
+_HASH_VALUE = mix(np.arange(1, _CHARACTERS + 1, dtype=np.uint64))   # of every character
+
+
+def _ranges(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """begin[0], begin[0] + 1, ... (count[0] numbers), then those of begin[1], and so on."""
+    ends = np.cumsum(count)
+    return np.arange(count.sum()) + np.repeat(begin - ends + count, count)
 
 
 @dataclass
@@ -38,7 +48,8 @@ class Vocabulary:
     ranks: dict[str, float]
     bytes_from: int                       # id of byte 0; the other 255 follow
     size: int
-    follows: dict[int, bool] = field(default_factory=dict)   # what is known of pairs
+    #: For pieces met so far: what `_edge` found at their left and right end.
+    edges: dict[tuple[str, bool], list[tuple[str, float, float]]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -52,18 +63,44 @@ class Vocabulary:
         ranks = {model.id_to_piece(i): -model.get_score(i) for i in plain}
         return cls(ids, ranks, next(i for i in every if model.is_byte(i)), len(every))
 
-    def merged(self, text: str) -> list[str]:
-        """Byte-pair encoding of a short string, merge by merge."""
-        parts = list(text)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == np.inf:
-                break
+    def halves(self, piece: str) -> tuple[str, str]:
+        """The two parts that byte-pair encoding merges last into `piece`."""
+        parts = list(piece)
+        while len(parts) > 2:
+            _, at = min((self.ranks.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        return parts[0], parts[1]
+
+    def _edge(self, piece: str, right: bool) -> list[tuple[str, float, float]]:
+        """Every part that stands at one end of `piece` while it is merged, with
+        the ranks at which it appears and is merged into the next."""
+        found = self.edges.get((piece, right))
+        if found is None:
+            if len(piece) == 1:
+                found = [(piece, -np.inf, np.inf)]
+            else:
+                inner = self._edge(self.halves(piece)[right], right)
+                made = max(self.ranks[piece], inner[-1][1])
+                found = [*inner[:-1], (*inner[-1][:2], made), (piece, made, np.inf)]
+            self.edges[piece, right] = found
+        return found
+
+    def apart(self, before: str, after: str) -> bool:
+        """Whether byte-pair encoding of before + after gives these two pieces:
+        no part at the end of one may merge with a part at the start of the
+        other while both exist. Of equal ranks the leftmost pair merges first."""
+        for left, left_made, left_gone in self._edge(before, True):
+            for right, right_made, right_gone in self._edge(after, False):
+                rank = self.ranks.get(left + right)
+                if rank is not None:
+                    start = max(left_made, right_made)
+                    when = max(start, rank)
+                    if when < left_gone and (when < right_gone or start < when == right_gone):
+                        return False
+        return True
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"follows": {}}
+        return vars(self) | {"edges": {}}
 
 
 class Encoder:
@@ -74,45 +111,62 @@ class Encoder:
         self.pieces = sorted(vocabulary.ids)
         self.names = dict(map(reversed, vocabulary.ids.items()))
         self.width = max(map(len, self.pieces), default=1)
+        #: first and last text of full width that starts with each piece
+        self.low = np.array(self.pieces, f"<U{self.width}")
+        self.high = np.array([x.ljust(self.width, "\U0010ffff") for x in self.pieces], f"<U{self.width}")
         self.lengths = np.array([len(x) for x in self.pieces], np.int64)
         self.numbers = np.array([vocabulary.ids[x] for x in self.pieces], np.int64)
+        self.pairs: dict[int, bool] = {}    # whether two pieces stay apart
+        longer = [x for x in self.pieces if len(x) > 1]
+        joined = sorted(set("".join(longer)))
+        self.kinds = np.zeros(_CHARACTERS, np.int32)    # 0: stands alone
+        self.kinds[[ord(x) for x in joined]] = range(1, len(joined) + 1)
+        self.neighbours = np.zeros((len(joined) + 1, len(joined) + 1), bool)
+        for x in {piece[at:at + 2] for piece in longer for at in range(len(piece) - 1)}:
+            self.neighbours[self.kinds[ord(x[0])], self.kinds[ord(x[1])]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.words: dict[str, int] = {}
+        self.known: dict[int, int] = {}     # number of a stretch by its hash
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for a null or empty one."""
-        if len(self.words) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self._forget()
-        words, before = self.words, len(self.words)
-        lists = [np.array([words.setdefault(word, len(words)) for word in _WORD.findall(SPACE + text.replace(" ", SPACE))],
-                          np.int64) if text else np.zeros(0, np.int64) for text in texts]
-        fresh, begin = self._encode_words(list(islice(words, before, None)))
-        self.ids = ids = np.append(self.ids, fresh)
-        self.starts = starts = np.append(self.starts, begin[1:] + self.starts[-1])
-        sizes = np.diff(starts)
-        result = []
-        for chosen in lists:
-            count = sizes[chosen]
-            ends = np.cumsum(count)
-            result.append(ids[np.arange(count.sum()) + np.repeat(starts[chosen] - ends + count, count)])
-        return result
+        marked = [SPACE + text.replace(" ", SPACE) if text else "" for text in texts]
+        limits = np.cumsum([0, *map(len, marked)])
+        codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4")
+        if not len(codes):
+            return [np.zeros(0, np.int32) for _ in texts]
+        kinds = self.kinds[codes]
+        cut = np.append(True, ~self.neighbours[kinds[:-1], kinds[1:]])
+        cut[limits[limits < len(codes)]] = True
+        begin = np.flatnonzero(cut)
+        end = np.append(begin[1:], len(codes))
+        hashes, first, place = np.unique(hash_words(codes, begin, end, _HASH_VALUE), return_index=True, return_inverse=True)
+        before = len(self.known)
+        numbers = np.array([self.known.setdefault(value, len(self.known)) for value in hashes.tolist()])
+        fresh = first[numbers >= before]
+        ids, starts = self._encode_stretches(codes, begin[fresh], (end - begin)[fresh])
+        self.ids = np.append(self.ids, ids)
+        self.starts = np.append(self.starts, starts[1:] + self.starts[-1])
+        chosen = numbers[place]
+        count = np.diff(self.starts)[chosen]
+        ends = np.append(0, np.cumsum(count))[np.searchsorted(begin, limits)]
+        return np.split(self.ids[_ranges(self.starts[chosen], count)], ends[1:-1])
 
     def _edges(self, codes: np.ndarray, joints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every occurrence of a piece, and of every
-        character without a piece. `joints` are the places between words."""
+        character without a piece. `joints` are the places between stretches."""
         padded = np.append(codes, np.zeros(self.width, np.uint32))
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, self.width)[:len(codes)]
         suffixes = np.ascontiguousarray(suffixes).view(f"<U{self.width}")[:, 0]
         order = np.argsort(suffixes, kind="stable")
         ordered = suffixes[order]
-        low = np.searchsorted(ordered, np.array(self.pieces, f"<U{self.width}"))
-        high = np.searchsorted(ordered, np.array([x + "\U0010ffff" for x in self.pieces], f"<U{self.width + 1}"))
-        count = high - low
-        ends = np.cumsum(count)
-        starts = order[np.arange(count.sum()) + np.repeat(low - ends + count, count)]
+        low = np.searchsorted(ordered, self.low)
+        count = np.searchsorted(ordered, self.high, "right") - low
+        starts = order[_ranges(low, count)]
         lengths, ids = np.repeat(self.lengths, count), np.repeat(self.numbers, count)
         known = np.zeros(len(codes), bool)
         known[starts[lengths == 1]] = True
@@ -126,27 +180,27 @@ class Encoder:
         result = (before == _UNKNOWN) | (after == _UNKNOWN)
         both = np.flatnonzero(~result)
         pairs, place = np.unique(before[both] * self.vocabulary.size + after[both], return_inverse=True)
-        known = self.vocabulary.follows
+        known = self.pairs
         for pair in pairs.tolist():
             if pair not in known:
-                a, b = (self.names[x] for x in divmod(pair, self.vocabulary.size))
-                known[pair] = self.vocabulary.merged(a + b) == [a, b]
+                known[pair] = self.vocabulary.apart(*(self.names[x] for x in divmod(pair, self.vocabulary.size)))
         result[both] = np.array([known[pair] for pair in pairs.tolist()], bool)[place]
         return result
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and where each word's begin."""
-        if not words:
+    def _encode_stretches(self, text: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all given stretches in a row, and where each one's begin."""
+        if not len(begin):
             return np.zeros(0, np.int32), np.zeros(1, np.int64)
-        codes = np.frombuffer("\0".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
-        sizes = np.array([len(word) for word in words])
         first = np.cumsum(sizes + 1) - sizes - 1
+        codes = np.zeros(first[-1] + sizes[-1], np.uint32)
+        codes[_ranges(first, sizes)] = text[_ranges(begin, sizes)]
         starts, lengths, ids = self._edges(codes, (first + sizes)[:-1])
         owner = np.searchsorted(first, starts, "right") - 1
         ends = starts + lengths
         depth = ends - first[owner]
         order = np.argsort(depth, kind="stable")
         last, size = np.full(len(codes) + 2, -2), np.zeros(len(codes) + 2, np.int64)  # piece that ends at a position
+        count = len(begin)
         for edges in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
             begin = starts[edges]
             fits = begin == first[owner[edges]]
@@ -156,17 +210,17 @@ class Encoder:
             fits[inner] = self._may_follow(before, ids[edges[inner]])
             edges = edges[fits]
             last[ends[edges]], size[ends[edges]] = ids[edges], lengths[edges]
-        # walk back from every word's end, all words at once
-        at, alive, steps = first + sizes, np.arange(len(words)), []
+        # walk back from the end of every stretch, all at once
+        at, alive, steps = first + sizes, np.arange(count), []
         while len(alive):
             steps.append((alive, at[alive]))
             at[alive] -= size[at[alive]]
             alive = alive[at[alive] > first[alive]]
         owner, place = (np.concatenate(x) for x in zip(*steps))
         order = np.argsort(place)
-        return self._with_bytes(last[place[order]], owner[order], codes[place[order] - 1], len(words))
+        return self._with_bytes(last[place[order]], owner[order], codes[place[order] - 1], count)
 
-    def _with_bytes(self, ids: np.ndarray, owner: np.ndarray, codes: np.ndarray, words: int):
+    def _with_bytes(self, ids: np.ndarray, owner: np.ndarray, codes: np.ndarray, stretches: int):
         """Replace characters without a piece by their UTF-8 bytes."""
         spelled = {at: np.frombuffer(chr(codes[at]).encode("utf-8", "replace"), np.uint8) for at in np.flatnonzero(ids == _UNKNOWN)}
         count = np.ones(len(ids), np.int64)
@@ -175,7 +229,7 @@ class Encoder:
         result, begin = np.repeat(ids, count), np.cumsum(count) - count
         for at, data in spelled.items():
             result[begin[at]:begin[at] + len(data)] = self.vocabulary.bytes_from + data.astype(np.int64)
-        sizes = np.bincount(np.repeat(owner, count), minlength=words)
+        sizes = np.bincount(np.repeat(owner, count), minlength=stretches)
         return result.astype(np.int32), np.append(0, np.cumsum(sizes))
 
 
