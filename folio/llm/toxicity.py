@@ -30,6 +30,8 @@ _LOOKS_LIKE = dict(zip("авеікмнорстухѕјԁαβεικνορτυχ",
 EXCEPTIONS = ("trash can", "trash bin", "class clown", "circus clown", "rodeo clown", "clown fish", "pond scum",
               "soap scum")
 
+_FLOOR = 2e-3  # added to the weight per word, so that texts without hits lie near those with very few
+MOST_USES = 10
 SHORTEST, LONGEST = 4, 8  # letters of a lexicon entry
 
 
@@ -71,52 +73,64 @@ class Lexicon:
 
 
 def weight_per_word(automaton: ahocorasick.Automaton, folded: str) -> float:
-    """Sum of the best entry of each word, over the number of words."""
+    """Sum of each word's weight, over the number of words. Of several entries
+    that a word begins with, the weakest counts."""
     if not len(automaton):
         return 0.0
-    best: dict[int, float] = {}
+    found: dict[int, float] = {}
     excepted: list[tuple[int, int]] = []
     for end, (size, weight) in automaton.iter(folded):
         if weight:
-            best[end - size] = max(best.get(end - size, 0.0), weight)
+            found[end - size] = min(found.get(end - size, weight), weight)
         else:
             excepted.append((end - size, end))
     for start, end in excepted:
-        for at in [at for at in best if start <= at < end]:
-            del best[at]
-    return sum(best.values()) / max(1, len(folded.split())) if best else 0.0
+        for at in [at for at in found if start <= at < end]:
+            del found[at]
+    return sum(found.values()) / max(1, len(folded.split())) if found else 0.0
 
 
 def _score(lexicon: Lexicon, density: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(lexicon.slope * np.log(density + 1e-6) + lexicon.offset, -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(lexicon.slope * np.log(density + _FLOOR) + lexicon.offset, -30, 30)))
 
 
-def _beginnings(folded: str) -> set[str]:
-    words = {word for word in folded.split() if len(word) >= SHORTEST}
-    return {word[:size] for word in words for size in range(SHORTEST, min(LONGEST, len(word)) + 1)}
+def _beginnings(folded: str) -> Counter[str]:
+    """Occurrences of every possible lexicon entry."""
+    found: Counter[str] = Counter()
+    for word, times in Counter(folded.split()).items():
+        for size in range(SHORTEST, min(LONGEST, len(word)) + 1):
+            found[word[:size]] += times
+    return found
 
 
-def learn(labelled: DataFrame, max_entries: int = 2000, evidence: float = 18.0) -> Lexicon:
+def learn(labelled: DataFrame, max_entries: int = 2000, evidence: float = 28.0) -> Lexicon:
     """Learn a lexicon from a bounded frame of (doc_id, text, label 0/1).
 
-    An entry must be far more common in toxic texts: its log-likelihood ratio
-    is at least `evidence`. Its weight is the log of the odds. With no toxic
-    rows the lexicon is empty and every score is near 0.
+    An entry must occur in far more toxic texts: its log-likelihood ratio
+    is at least `evidence`. By chance one in ten million terms reaches 28, so
+    the many rare words of a corpus stay out. Its weight is the log of how much
+    more often it is used in toxic texts, where a single text counts for at most
+    MOST_USES, times the share of toxic texts among those that use it. Equal
+    texts count once. With no toxic rows the lexicon is empty and every
+    score is near 0.
     """
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        toxic, clean = Counter(), Counter()
+        texts, uses = (Counter(), Counter()), (Counter(), Counter())    # clean, toxic
         for rows in parts:
             for text, label in zip(rows["text"], rows["label"]):
-                (toxic if label else clean).update(_beginnings(fold(text)) | {""})
-        terms = list(toxic.keys() | clean.keys())
+                for term, times in _beginnings(fold(text)).items():
+                    texts[label][term] += 1
+                    uses[label][term] += min(times, MOST_USES)
+        terms = list(texts[0].keys() | texts[1].keys())
         for at in range(0, len(terms), 50_000):
             part = terms[at:at + 50_000]
-            yield pd.DataFrame({"term": part, "toxic": [toxic[t] for t in part], "clean": [clean[t] for t in part]})
+            yield pd.DataFrame({"term": part} | {name: [counts[term] for term in part] for name, counts in zip(
+                ("clean", "toxic", "clean_uses", "toxic_uses"), texts + uses)})
 
-    labelled = labelled.persist()
+    labelled = labelled.dropDuplicates(["text"]).persist()
     try:
-        counts = (labelled.mapInPandas(count, "term string, toxic long, clean long")
-                  .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        counts = (labelled.mapInPandas(count, "term string, clean long, toxic long, clean_uses long, toxic_uses long")
+                  .groupBy("term").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "clean_uses", "toxic_uses")))
                   .filter("toxic >= 3"))
         totals = labelled.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).first()
         toxic, clean = totals["toxic"] or 0, totals["clean"] or 0
@@ -125,10 +139,12 @@ def learn(labelled: DataFrame, max_entries: int = 2000, evidence: float = 18.0)
         rate = toxic / (toxic + clean)
         hits, other = F.col("toxic"), F.col("clean")
         term = lambda seen, share: F.when(seen > 0, seen * F.log(seen / ((hits + other) * share))).otherwise(0.0)
-        chosen = (counts.filter("term != ''")
+        chosen = (counts
                   .withColumn("evidence", 2 * (term(hits, rate) + term(other, 1 - rate)))
-                  .withColumn("weight", F.log((hits + 0.5) / toxic) - F.log((other + 0.5) / clean))
+                  .withColumn("weight", F.log((F.col("toxic_uses") + 0.5) / toxic)
+                              - F.log((F.col("clean_uses") + 0.5) / clean))
                   .filter((F.col("evidence") >= evidence) & (F.col("weight") >= 3))
+                  .withColumn("weight", F.col("weight") * hits / (hits + other))
                   .orderBy(F.desc("evidence"), "term").limit(max_entries).collect())
         lexicon = Lexicon({row["term"]: float(row["weight"]) for row in chosen})
         return _calibrated(lexicon, labelled)
@@ -137,17 +153,14 @@ def learn(labelled: DataFrame, max_entries: int = 2000, evidence: float = 18.0)
 
 
 def _calibrated(lexicon: Lexicon, labelled: DataFrame) -> Lexicon:
-    """Fit the logistic curve on the weights per word of the texts with hits.
-    If those are all toxic, the lexicon's own curve stays."""
+    """Fit the logistic curve on the weights per word of all texts."""
     @F.pandas_udf("double")
     def density(texts: pd.Series) -> pd.Series:
         automaton = lexicon.automaton()
         return texts.map(lambda text: weight_per_word(automaton, fold(text))).astype(float)
 
-    rows = labelled.select(density("text").alias("density"), "label").filter("density > 0").toPandas()
-    if rows["label"].nunique() < 2:
-        return lexicon
-    x, y = np.log(rows["density"].to_numpy() + 1e-6), rows["label"].to_numpy(float)
+    rows = labelled.select(density("text").alias("density"), "label").toPandas()
+    x, y = np.log(rows["density"].to_numpy() + _FLOOR), rows["label"].to_numpy(float)
     slope, offset = lexicon.slope, lexicon.offset
     for _ in range(50):  # Newton steps; the small penalty keeps a perfect split finite
         chance = 1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30)))
