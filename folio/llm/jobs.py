@@ -103,8 +103,6 @@ def encoded_documents(spark: SparkSession, root: str, model: str | None = None)
     """Piece ids of every document, and whether they decode to its text again.
     `model` is a SentencePiece BPE file; by default the one in TOKENIZER_DIR."""
     vocabulary = pieces.Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encode, decode = pieces.encoder(vocabulary), pieces.decoder(vocabulary)
-    text = F.coalesce("text", F.lit(""))
-    return (table(spark, root, "documents").select("doc_id", text.alias("text"), encode("text").alias("pieces"))
-            .select("doc_id", F.size("pieces").alias("n_pieces"), (decode("pieces") == F.col("text")).alias("restored"),
-                    "pieces"))
+    encode = pieces.checked_encoder(vocabulary)
+    return (table(spark, root, "documents").select("doc_id", encode("text").alias("_made"))
+            .select("doc_id", F.size("_made.pieces").alias("n_pieces"), "_made.restored", "_made.pieces"))

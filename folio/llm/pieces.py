@@ -50,6 +50,7 @@ class Vocabulary:
     size: int
     #: For pieces met so far: what `_edge` found at their left and right end.
     edges: dict[tuple[str, bool], list[tuple[str, float, float]]] = field(default_factory=dict)
+    bytes_of: list[bytes] = field(default_factory=list)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -63,6 +64,16 @@ class Vocabulary:
         ranks = {model.id_to_piece(i): -model.get_score(i) for i in plain}
         return cls(ids, ranks, next(i for i in every if model.is_byte(i)), len(every))
 
+    def spelled(self) -> list[bytes]:
+        """UTF-8 bytes of every id; none for ids that stand for no text."""
+        if not self.bytes_of:
+            self.bytes_of = [b""] * self.size
+            for piece, number in self.ids.items():
+                self.bytes_of[number] = piece.replace(SPACE, " ").encode()
+            for byte in range(256):
+                self.bytes_of[self.bytes_from + byte] = bytes([byte])
+        return self.bytes_of
+
     def halves(self, piece: str) -> tuple[str, str]:
         """The two parts that byte-pair encoding merges last into `piece`."""
         parts = list(piece)
@@ -100,7 +111,7 @@ class Vocabulary:
         return True
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"edges": {}}
+        return vars(self) | {"edges": {}, "bytes_of": []}
 
 
 class Encoder:
@@ -236,29 +247,46 @@ class Encoder:
 def decode(vocabulary: Vocabulary, texts: list[np.ndarray | None]) -> list[str | None]:
     """Texts of lists of piece ids. Ids that stand for no text are left out,
     and bytes that are not UTF-8 become the replacement character."""
-    spelled = [b""] * vocabulary.size
-    for piece, number in vocabulary.ids.items():
-        spelled[number] = piece.replace(SPACE, " ").encode()
-    for byte in range(256):
-        spelled[vocabulary.bytes_from + byte] = bytes([byte])
+    spelled = vocabulary.spelled()
     return [None if ids is None else b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
             for ids in texts]
 
 
+def _batches(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Consecutive texts of about _BATCH characters, at least one."""
+    sizes = np.cumsum([len(text or "") for text in texts])
+    first = 0
+    while first < len(texts):
+        base = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, base + _BATCH)))
+        yield texts[first:last]
+        first = last
+
+
 def encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     """A column function from whole texts to lists of piece ids."""
     @F.pandas_udf("array<int>")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         machine = Encoder(vocabulary)
         for texts in parts:
-            values, done, first = texts.tolist(), [], 0
-            sizes = np.cumsum([len(text or "") for text in values])
-            while first < len(values):
-                base = sizes[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(sizes, base + _BATCH)))
-                done += machine.encode(values[first:last])
-                first = last
-            yield pd.Series(done, dtype=object)
+            for batch in _batches(texts.tolist()):
+                yield pd.Series(machine.encode(batch), dtype=object)
+
+    return encode
+
+
+def checked_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """A column function that gives each whole text struct(pieces, restored):
+    its piece ids, and whether they decode to the same text again. A null text
+    counts as empty."""
+    @F.pandas_udf("pieces array<int>, restored boolean")
+    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        machine = Encoder(vocabulary)
+        for texts in parts:
+            for batch in _batches(texts.tolist()):
+                found = machine.encode(batch)
+                same = [made == (text or "") for made, text in zip(decode(vocabulary, found), batch)]
+                yield pd.DataFrame({"pieces": pd.Series(found, dtype=object), "restored": same})
 
     return encode
 
