@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.functions.ranking import dense_number
 from folio.operators import catalog, resolve, reviews
 from folio.plans.common import load, output_store
 from folio.sources import exports
@@ -148,24 +149,45 @@ def apply_review_deletions(spark: SparkSession, root: str, store: str | None = N
     return io.materialise(remaining, out, "reviews")
 
 
-def answer_lookups(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every logged request of the four read routes and give each its
-    response rows: ``lookup_id, route, status, position, payload``.
-
-    ``payload`` is one JSON item of the response (a book, a review, an
-    average or a ranked book) or the error object; a blank catalogue search
-    answers with one row whose NULL position and payload stand for the full
-    listing. Requests whose limit arguments are not integers fail with 500.
+def _distinct_requests(lookups: DataFrame) -> DataFrame:
+    """All logged requests with ``response_id``, the smallest lookup_id that
+    asks for the same. Searches differ by their folded term alone."""
+    searches = F.col("route") == "/api/books"
+    others = [F.when(~searches, F.col(name)).alias(name) for name in ("book_id", "title", "limit_arg", "min_reviews_arg")]
+    term = F.when(searches, F.coalesce(catalog.search_term(F.col("q")), F.lit(""))).alias("q")
+    asked = (lookups.filter(F.col("route").isin("/api/books", *REVIEW_ROUTES, "/api/reviews/top"))
+             .dropDuplicates(["lookup_id"]).withColumn("_request", F.to_json(F.struct("route", term, *others))))
+    first = asked.groupBy("_request").agg(F.min("lookup_id").alias("response_id"))
+    return asked.join(first, "_request").drop("_request")
+
+
+def answer_lookups(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replay every logged request of the four read routes.
+
+    One row per request: ``lookup_id, route, status, response_id, items``.
+    Requests that ask for the same share a response, which the store's
+    ``lookup_responses`` table holds once, as ``items`` rows of ``response_id,
+    route, status, position, payload``. ``payload`` is one JSON item: a book, a
+    review, an average, a ranked book or the error object. A blank search lists
+    the whole catalogue, and a response without items has no rows there.
+    Requests whose limit arguments are not integers fail with 500.
     """
+    out = output_store(spark, "answer_lookups", store)
     t = load(spark, root, "lookups", "books", "reviews")
-    lookups, books, revs = t["lookups"], t["books"], t["reviews"]
+    books, revs = t["books"], t["reviews"]
+    requests = io.materialise(_distinct_requests(t["lookups"]), out, "lookup_requests")
+    lookups = requests.filter("lookup_id = response_id").drop("response_id")
     opts = {"ignoreNullFields": "false"}
     search = catalog.catalogue_search_requests(lookups, books)
     listing = catalog.listing_rows(books)
-    books_rows = search.join(listing, "book_id", "left").select(
+    found = search.filter(F.col("book_id").isNotNull()).join(listing, "book_id")
+    blank = search.filter(F.col("book_id").isNull()).first()    # all blank searches are one request
+    if blank:
+        found = found.unionByName(dense_number(listing, catalog.listing_order(), "position")
+                                  .withColumn("lookup_id", F.lit(blank["lookup_id"])))
+    books_rows = found.select(
         "lookup_id", F.lit("/api/books").alias("route"), F.lit(200).alias("status"), "position",
-        F.when(F.col("book_id").isNotNull(),
-               F.to_json(F.struct(*[F.col(c) for c in catalog.LISTING_COLUMNS]), opts)).alias("payload"))
+        F.to_json(F.struct(*[F.col(c) for c in catalog.LISTING_COLUMNS]), opts).alias("payload"))
     listed = reviews.latest_reviews(_review_requests(lookups, ["/api/reviews"]), revs, books)
     review_rows = listed.select(
         "lookup_id", F.lit("/api/reviews").alias("route"), F.lit(200).alias("status"), "position",
@@ -192,7 +214,12 @@ def answer_lookups(spark: SparkSession, root: str) -> DataFrame:
     error_rows = bad_args.select(
         "lookup_id", "route", F.lit(500).alias("status"), F.lit(None).cast("int").alias("position"),
         F.to_json(F.struct(F.lit("invalid literal for int()").alias("error"))).alias("payload"))
-    return books_rows.unionByName(review_rows).unionByName(avg_rows).unionByName(top_rows).unionByName(error_rows)
+    items = books_rows.unionByName(review_rows).unionByName(avg_rows).unionByName(top_rows).unionByName(error_rows)
+    items = io.materialise(items.withColumnRenamed("lookup_id", "response_id"), out, "lookup_responses")
+    sizes = items.groupBy("response_id").agg(F.max("status").alias("status"), F.count(F.lit(1)).alias("items"))
+    return requests.join(sizes, "response_id", "left").select(
+        "lookup_id", "route", F.coalesce("status", F.lit(200)).alias("status"), "response_id",
+        F.coalesce("items", F.lit(0)).alias("items"))
 
 
 def review_activity_by_reviewer(spark: SparkSession, root: str) -> DataFrame:

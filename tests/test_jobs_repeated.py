@@ -5,7 +5,7 @@ import json
 from decimal import Decimal
 
 from folio.operators import ingest, integrity, reports, reviews
-from folio.plans import circulation, common
+from folio.plans import catalogue, circulation, common
 from folio.plans import ingest as jobs
 from folio.sources import exports
 from folio.sources.payloads import parse_payloads
@@ -131,3 +131,23 @@ def test_reviewers_activity(spark):
     found = {r.reviewer: r for r in reviews.review_activity_by_reviewer(spark.createDataFrame(rows, SCHEMAS["reviews"])).collect()}
     assert (found["Ann"].review_count, found["Ann"].avg_rating, found["ann"].review_count) == (2, 4.5, 1)
     assert found["Ann"].latest_review_at - found["Ann"].first_review_at == dt.timedelta(days=1)
+
+
+def test_every_lookup_has_a_whole_response(spark, tmp_path):
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    books = [(i, title, None, None, None, None) for i, title in ((1, "Tides"), (2, "Atlas"), (3, "Low tide"))]
+    asked = [("/api/books", None, None, None), ("/api/books", "  ", None, None), ("/api/books", "TIDE", None, None),
+             ("/api/books", "tide ", None, None), ("/api/books", "nothing", None, None), ("/api/reviews", None, "2", None),
+             ("/api/reviews", None, "1", None), ("/api/reviews", None, "1", "x"), ("/api/reviews/avg", None, None, None),
+             ("/api/reviews/avg", None, "1", None), ("/api/reviews/top", None, None, "5")]
+    tables = {"books": books, "reviews": [("a" * 24, "1", "r", "", 4, T0)],
+              "lookups": [(i, T0, route, q, book, None, limit, None) for i, (route, q, book, limit) in enumerate(asked)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    answers = {r.lookup_id: r for r in catalogue.answer_lookups(spark, root, out).collect()}
+    assert [(answers[i].status, answers[i].response_id, answers[i]["items"]) for i in range(len(asked))] == [
+        (200, 0, 3), (200, 0, 3), (200, 2, 2), (200, 2, 2), (200, 4, 0), (200, 5, 0), (200, 6, 1), (500, 7, 1),
+        (400, 8, 1), (200, 9, 1), (200, 10, 1)]
+    stored = spark.read.parquet(common.table_path(out, "lookup_responses")).orderBy("response_id", "position").collect()
+    titles = lambda key: [json.loads(r.payload)["title"] for r in stored if r.response_id == key]
+    assert titles(0) == ["Atlas", "Low tide", "Tides"] and titles(2) == ["Low tide", "Tides"]
