@@ -20,6 +20,7 @@ from folio.operators.resolve import attach_titles, resolve_book_ref
 
 REVIEW_COLUMNS = ["review_id", "book_id", "reviewer", "text", "rating", "created_at"]
 MAX_PAGE = 200
+COUNT_BITS = 40     # reviews of one book stay below 2 to this power
 MAX_TOP = 50
 
 
@@ -193,8 +194,9 @@ def top_rated_requests(requests: DataFrame, reviews: DataFrame, books: DataFrame
     For each review count c, only the 50 best books with exactly c reviews
     can appear in any answer, so the books are first cut to that shortlist
     (at most 50 x the number of distinct counts, a bound that grows with the
-    square root of the review count). Each distinct minimum is then ranked
-    over the shortlist.
+    square root of the review count). The best 50 are kept for every range of
+    counts whose width is a power of two; "M or more" is at most one such range
+    of each width, so each distinct minimum meets only a few short lists.
     """
     reqs = (requests.select("lookup_id", parse_limit("limit_arg", 3).alias("_l"),
                             parse_limit("min_reviews_arg", 1).alias("_m"))
@@ -207,7 +209,14 @@ def top_rated_requests(requests: DataFrame, reviews: DataFrame, books: DataFrame
         Window.partitionBy("review_count").orderBy(F.col("_mean").desc(), F.col("book_id").asc())))
         .filter(F.col("_r") <= MAX_TOP).drop("_r"))
     minimums = reqs.select("M").distinct()
-    per_min = (minimums.join(shortlist, shortlist["review_count"] >= minimums["M"])
+    widths = F.explode(F.sequence(F.lit(0), F.lit(COUNT_BITS - 1))).alias("_width")
+    best = Window.partitionBy("_width", "_range").orderBy(*_rank_order())
+    lists = (shortlist.select("*", widths).withColumn("_range", F.expr("shiftright(review_count, _width)"))
+             .filter("_range % 2 = 1").withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= MAX_TOP).drop("_r"))
+    ranges = (minimums.filter(F.col("M") < 1 << COUNT_BITS).select("M", widths)
+              .withColumn("_below", F.expr("shiftright(M - 1, _width)")).filter("_below % 2 = 0")
+              .select("M", "_width", (F.col("_below") + 1).alias("_range")))
+    per_min = (ranges.join(lists, ["_width", "_range"])
                .withColumn("rank", F.row_number().over(Window.partitionBy("M").orderBy(*_rank_order())))
                .filter(F.col("rank") <= MAX_TOP))
     wanted = reqs.select("lookup_id", "M", F.explode(F.sequence(F.lit(1), F.col("L"))).alias("rank"))

@@ -151,3 +151,20 @@ def test_every_lookup_has_a_whole_response(spark, tmp_path):
     stored = spark.read.parquet(common.table_path(out, "lookup_responses")).orderBy("response_id", "position").collect()
     titles = lambda key: [json.loads(r.payload)["title"] for r in stored if r.response_id == key]
     assert titles(0) == ["Atlas", "Low tide", "Tides"] and titles(2) == ["Low tide", "Tides"]
+
+
+def test_top_rated_requests_equal_ranking_all_books(spark):
+    sizes = {str(book): 1 + book * 7 % 23 for book in range(80)}
+    stored = [(f"{int(book):012x}{i:012x}", book, "r", "", 1 + (int(book) * 3 + i * i) % 5, T0)
+              for book, size in sizes.items() for i in range(size)]
+    limits = [("50", str(least)) for least in range(-1, 26)] + [("3", None), (None, "8"), ("99", "1"), ("5", "9" * 20), ("x", "1")]
+    requests = spark.createDataFrame([(i, T0, "/api/reviews/top", None, None, None, limit, least)
+                                      for i, (limit, least) in enumerate(limits)], SCHEMAS["lookups"])
+    found = reviews.top_rated_requests(requests, spark.createDataFrame(stored, SCHEMAS["reviews"]),
+                                       spark.createDataFrame([], SCHEMAS["books"])).collect()
+    totals = {book: sum(row[4] for row in stored if row[1] == book) for book in sizes}
+    order = sorted(sizes, key=lambda book: (-Decimal(totals[book]) / sizes[book], -sizes[book], book))
+    for i, (limit, least) in enumerate(limits):
+        books = [r.book_id for r in sorted(found, key=lambda r: r.rank) if r.lookup_id == i]
+        enough = [book for book in order if sizes[book] >= int(least or 1)]
+        assert books == ([] if limit == "x" else enough[:min(50, int(limit or 3))])
