@@ -63,15 +63,16 @@ def _dealt(keys: Column, bit: int, cells: int, kept: int) -> Column:
 
 def fingerprint(lexicon: list[int], text: Column) -> Column:
     """Fingerprint of a text: DIGITS hexadecimal digits for each subset. A text
-    without any term of the band is hashed as a whole, in the first place.
-    Equal texts have equal fingerprints, and a null text has that of an empty
-    one."""
+    without any term of the band is hashed as a whole, and the 512 bits of that
+    hash fill all places, so it is like no other text. Equal texts have equal
+    fingerprints, and a null text has that of an empty one."""
     band = F.split(F.lit(" ".join(map(str, lexicon)) or "0"), " ").cast("array<long>")
     held = F.sort_array(F.array_intersect(F.transform(terms(text), lambda term: F.xxhash64(term)), band))
     digits = lambda mine: F.concat(*(_dealt(mine, *deal) for deal in DEALS))
     # a list of one element keeps `held` from being worked out for every subset
     found = F.transform(F.array(held), digits)[0]
-    whole = F.concat(_shown(F.xxhash64(F.coalesce(text, F.lit("")))), F.lit(_NONE * (SUBSETS - 1)))
+    digest = F.upper(F.sha2(F.coalesce(text, F.lit("")), 512))
+    whole = F.rpad(digest, SUBSETS * DIGITS, digest)
     return F.transform(F.array(found), lambda made: F.when(made == _NONE * SUBSETS, whole).otherwise(made))[0]
 
 

@@ -139,6 +139,15 @@ def test_equal_texts_have_equal_fingerprints(spark, docs):
         assert 0 <= rows[one]["near_edited"] <= 1
 
 
+def test_texts_without_common_terms_have_their_own_fingerprints(spark):
+    texts = spark.range(3000).select(F.concat(F.lit("rare"), "id").alias("text"))
+    printed = texts.select(fingerprints.fingerprint([], F.col("text")).alias("one"),
+                           fingerprints.fingerprint([], F.concat("text", F.lit("x"))).alias("other"))
+    assert printed.select("one").distinct().count() == 3000
+    assert printed.agg(F.max(fingerprints.likeness(F.col("one"), F.col("other")))).first()[0] < 0.1
+    assert printed.agg(F.min(F.length("one")), F.max(F.length("one"))).first() == (384, 384)
+
+
 @pytest.mark.parametrize("blocks", [(20_000, 2_000), (150, 7)])
 def test_top_matches_equal_brute_force(spark, monkeypatch, blocks):
     monkeypatch.setattr(topk, "DATA_BLOCK", blocks[0])
