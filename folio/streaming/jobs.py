@@ -227,62 +227,92 @@ GUARD_OUTPUT = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("loan_id", T.LongType()),
     T.StructField("book_id", T.LongType()), T.StructField("accepted", T.BooleanType()),
     T.StructField("reject_reason", T.StringType())])
-OPEN_LOANS = "book_id long, loan_id long"
-LAST_EVENTS = "book_id long, _last long"
+#: ``opened_by`` is the checkout event that opened the loan, null for a stored loan.
+OPEN_LOANS = "book_id long, loan_id long, opened_by long"
 
 
-def _guard_state(spark: SparkSession, state: str, batch_id: int, stored_open: DataFrame
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Open loans and last judged event id per book as the latest batch
-    before ``batch_id`` left them; before any batch, the stored open loans."""
+def _open_before(spark: SparkSession, state: str, batch_id: int, stored_open: DataFrame) -> DataFrame:
+    """Open loans as the latest batch before ``batch_id`` left them; before
+    any batch, the stored open loans."""
     ledger = f"{state}/ledger"
     prior = None
     if io._exists(spark, ledger):
         prior = spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if prior is None:
-        return stored_open, spark.createDataFrame([], LAST_EVENTS)
-    return (spark.read.schema(OPEN_LOANS).parquet(_batch_dir(f"{state}/open", prior)),
-            spark.read.schema(LAST_EVENTS).parquet(_batch_dir(f"{state}/last", prior)))
+        return stored_open
+    return spark.read.schema(OPEN_LOANS).parquet(_batch_dir(f"{state}/open", prior))
+
+
+def _judged_before(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int, oldest: int | None
+                   ) -> DataFrame:
+    """Rows that batches before ``batch_id`` wrote for events from ``oldest``
+    on. Parquet statistics skip the older files of a feed that is in order."""
+    if not io._exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(folder)
+    return rows.filter((F.col("batch_id") < batch_id) & (F.col("event_id") >= F.lit(oldest))).drop("batch_id")
+
+
+def _same_loan(one: str, other: str):
+    return (F.col(f"{one}.book_id").eqNullSafe(F.col(f"{other}.book_id"))
+            & F.col(f"{one}.loan_id").eqNullSafe(F.col(f"{other}.loan_id")))
 
 
 def stream_checkout_guard(spark: SparkSession, root: str, store: str | None = None, source: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """One open loan per book over a stream of checkouts and returns.
 
-    The state is two tables in the output folder, written per micro-batch:
-    each book's open loans (first the stored ones) and its last judged event
-    id. A micro-batch skips events at or below that id, judges the rest with
-    the batch judge (joins and pointer doubling, so a hot book spans many
-    tasks), and writes its decisions and the next state under its batch id.
-    A replayed batch reads the same prior state and overwrites its own
+    The state is tables in the output folder, written per micro-batch: the
+    open loans (first the stored ones), the decisions and the returns. A
+    micro-batch skips the events that already have a decision or a stored
+    return, judges the rest with the batch judge (joins and pointer doubling,
+    so a hot book spans many tasks), and writes its results under its batch
+    id. A replayed batch reads the same prior state and overwrites its own
     output, so a stop and resume changes nothing.
+
+    Decisions are final. An event that arrives after later ones is judged
+    against the loans open by then. A return ends only a loan that was opened
+    before it by event id, also if the return arrived first.
     """
     out, ckpt = _paths(spark, "stream_checkout_guard", store)
     state = f"{out}/state"
     stored_open = (io.read_table(spark, root, "loans").filter(F.col("returned_on").isNull())
-                   .select("book_id", "loan_id").distinct())
+                   .select("book_id", "loan_id").distinct().withColumn("opened_by", F.lit(None).cast("long")))
     events = feed(spark, source or io.table_path(root, "loan_events"), "loan_events", max_files_per_trigger)
+    event_schema = T.StructType(desk.DECISION_SCHEMA.fields[:len(desk.EVENT_COLUMNS)])
+    is_checkout = F.col("kind").eqNullSafe("checkout")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        open_loans, last_seen = _guard_state(spark, state, batch_id, stored_open)
+        open_loans = _open_before(spark, state, batch_id, stored_open)
         ev = batch.select(*desk.EVENT_COLUMNS).dropDuplicates(["event_id"])
-        fresh = (ev.join(last_seen, "book_id", "left")
-                 .filter(F.col("_last").isNull() | (F.col("event_id") > F.col("_last"))).drop("_last"))
-        decided = desk.judge_events(fresh, open_loans.withColumn("returned_on", F.lit(None).cast("date"))).cache()
+        oldest = batch.agg(F.min("event_id")).first()[0]
+        decisions = _judged_before(spark, f"{out}/decisions", GUARD_OUTPUT, batch_id, oldest)
+        returns = _judged_before(spark, f"{state}/returns", event_schema, batch_id, oldest)
+        judged = decisions.select("event_id").unionByName(returns.select("event_id"))
+        fresh = ev.join(judged, "event_id", "left_anti").select(*desk.EVENT_COLUMNS).cache()
+        # Returns that arrived before the checkout they follow.
+        opening = fresh.filter(is_checkout).groupBy("book_id", "loan_id").agg(F.min("event_id").alias("_from"))
+        early = returns.alias("r").join(
+            opening.alias("c"), _same_loan("r", "c") & (F.col("r.event_id") > F.col("c._from")), "left_semi")
+        # A return older than the checkout that opened its loan does not end it.
+        walk = fresh.unionByName(early).alias("e").join(
+            open_loans.alias("o"), _same_loan("e", "o") & ~F.col("e.kind").eqNullSafe("checkout")
+            & (F.col("e.event_id") < F.col("o.opened_by")), "left_anti")
+        decided = desk.judge_events(walk, open_loans.withColumn("returned_on", F.lit(None).cast("date"))).cache()
         desk.checkout_decisions(decided).write.mode("overwrite").parquet(_batch_dir(f"{out}/decisions", batch_id))
+        fresh.filter(~is_checkout).write.mode("overwrite").parquet(_batch_dir(f"{state}/returns", batch_id))
         # An accepted checkout opens its loan and an accepted return closes one.
         change = decided.filter("accepted").select(
-            "book_id", "loan_id", F.when(F.col("kind") == "checkout", 1).otherwise(-1).alias("_d"))
-        still_open = (open_loans.select("book_id", "loan_id", F.lit(1).alias("_d")).unionByName(change)
-                      .groupBy("book_id", "loan_id").agg(F.sum("_d").alias("_n"))
-                      .filter(F.col("_n") > 0).select("book_id", "loan_id"))
+            "book_id", "loan_id", F.when(is_checkout, F.col("event_id")).alias("opened_by"),
+            F.when(is_checkout, 1).otherwise(-1).alias("_d"))
+        still_open = (open_loans.withColumn("_d", F.lit(1)).unionByName(change)
+                      .groupBy("book_id", "loan_id").agg(F.max("opened_by").alias("opened_by"), F.sum("_d").alias("_n"))
+                      .filter(F.col("_n") > 0).select("book_id", "loan_id", "opened_by"))
         still_open.write.mode("overwrite").parquet(_batch_dir(f"{state}/open", batch_id))
-        newest = (last_seen.unionByName(ev.groupBy("book_id").agg(F.max("event_id").alias("_last")))
-                  .groupBy("book_id").agg(F.max("_last").alias("_last")))
-        newest.write.mode("overwrite").parquet(_batch_dir(f"{state}/last", batch_id))
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
             _batch_dir(f"{state}/ledger", batch_id))
         decided.unpersist()
+        fresh.unpersist()
 
     run(events.writeStream.foreachBatch(each).option("checkpointLocation", f"{ckpt}/guard"))
     if not io._exists(spark, f"{out}/decisions"):

@@ -78,6 +78,26 @@ def test_checkout_guard_stream_equals_batch(spark, sf0001):
     assert out.count() == events.filter("kind = 'checkout'").select("event_id").distinct().count()
 
 
+def test_checkout_guard_judges_late_events(spark, sf0001):
+    # made-up events of three books that no stored loan names
+    a, b, c = 10**9, 10**9 + 1, 10**9 + 2
+    arrivals = [
+        [(5, "checkout", 901, a), (9, "checkout", 902, a), (6, "return", 905, b), (10, "checkout", 907, c)],
+        [(7, "return", 901, a), (8, "checkout", 903, a), (4, "checkout", 905, b), (2, "return", 907, c)],
+        [(5, "checkout", 901, a), (7, "return", 901, a), (12, "checkout", 904, a), (13, "checkout", 906, b),
+         (14, "checkout", 908, c)],
+    ]
+    store, src = tempfile.mkdtemp(prefix="store-"), tempfile.mkdtemp(prefix="src-")
+    schema = read_table(spark, sf0001, "loan_events").schema
+    for rows in arrivals:
+        made = spark.createDataFrame(rows, "event_id long, kind string, loan_id long, book_id long")
+        made.select(*[(F.col(f.name) if f.name in made.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                      for f in schema]).coalesce(1).write.mode("append").parquet(src)
+        out = streaming.stream_checkout_guard(spark, sf0001, store=store, source=src)
+    assert sorted((r.event_id, r.accepted) for r in out.collect()) == [
+        (4, True), (5, True), (8, True), (9, False), (10, True), (12, False), (13, True), (14, False)]
+
+
 def test_rating_stream_equals_batch_over_remaining_reviews(spark, sf0001):
     _, files = _split_feed(spark, sf0001, "reviews", "created_at")
     store = tempfile.mkdtemp(prefix="store-")
