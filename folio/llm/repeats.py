@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -94,13 +95,26 @@ def _by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield keys[rows[0]], rows
 
 
+def _short(labels: np.ndarray) -> bytes:
+    """The leading 6 bytes of each label."""
+    return labels.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _equal_neighbours(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each row but the first in `order`: is its key that of the row before?"""
+    equal = keys[order[1:]] == keys[order[:-1]]
+    return equal if keys.ndim == 1 else equal.all(axis=1)
+
+
 _SUFFIXES = "task long, docs binary, n_docs long, froms binary, places binary, n long, labels binary"
+_PLACES = "bucket long, texts binary, places binary, n long"
+_DIGESTS = "task long, texts binary, places binary, n long, digests binary"
 
 
 def _suffixes(size: int, division: Division, buckets: int):
-    """One row for each batch of texts and group: its suffixes. Of equal
-    suffixes in a batch only the first goes on to a group; the others are
-    known repeats and travel without a label."""
+    """One row for each batch of texts and group: its suffixes. Of suffixes with
+    equal labels in a batch only the first goes on to a group; all of them are
+    candidates and travel to the bucket of their text without a label."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             docs = docs.sort_values("doc_id")
@@ -108,23 +122,34 @@ def _suffixes(size: int, division: Division, buckets: int):
             for first, _, words, offsets in wordhash.batches(docs["text"].tolist(), _BATCH):
                 starts, labels = _labels(words, offsets, size)
                 order = np.argsort(labels, kind="stable")
-                again = np.zeros(len(labels), bool)
-                again[order[1:]] = labels[order[1:]] == labels[order[:-1]]
-                group = division.group(labels)
-                group[again] = -1 - ids[first + np.searchsorted(offsets, starts[again], "right") - 1] % buckets
+                equal = _equal_neighbours(labels, order)
+                again, shared = np.zeros(len(labels), bool), np.zeros(len(labels), bool)
+                again[order[1:]] = shared[order[1:]] = equal
+                shared[order[:-1]] |= equal
+                alone, shared = np.flatnonzero(~again), np.flatnonzero(shared)
+                bucket = ids[first + np.searchsorted(offsets, starts[shared], "right") - 1] % buckets
                 rows = []
-                for task, at in _by_key(group):
-                    places = starts[at]
-                    owner = np.unique(np.searchsorted(offsets, places, "right") - 1)
-                    rows.append((task, _packed(ids[first + owner]), len(owner), _packed(offsets[owner]),
-                                 _packed(places), len(at), labels[at].tobytes() if task >= 0 else b""))
+                for some, tasks in ((alone, division.group(labels[alone])), (shared, -1 - bucket)):
+                    for task, at in _by_key(tasks):
+                        places = starts[some[at]]
+                        owner = np.unique(np.searchsorted(offsets, places, "right") - 1)
+                        rows.append((task, _packed(ids[first + owner]), len(owner), _packed(offsets[owner]),
+                                     _packed(places), len(at), _short(labels[some[at]]) if task >= 0 else b""))
                 yield pd.DataFrame(rows, columns=["task", "docs", "n_docs", "froms", "places", "n", "labels"])
 
     return pack
 
 
-def _repeats(buckets: int):
-    """Repeated runs of one group, packed by the bucket of their text."""
+def _by_bucket(text: np.ndarray, place: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Word positions in texts, packed by the bucket of their text."""
+    order = np.lexsort((place, text))
+    text, place = text[order], place[order]
+    found = [(bucket, _packed(text[at]), _packed(place[at]), len(at)) for bucket, at in _by_key(text % buckets)]
+    return pd.DataFrame(found, columns=["bucket", "texts", "places", "n"])
+
+
+def _candidates(buckets: int):
+    """Suffixes of one group that share their label with another one."""
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         texts, places = [], []
         for row in rows.itertuples():
@@ -135,15 +160,68 @@ def _repeats(buckets: int):
             places.append(at - froms[owner])
         text, place = np.concatenate(texts), np.concatenate(places)
         if rows["task"].iloc[0] >= 0:
-            labels = np.frombuffer(b"".join(rows["labels"]), U64)
-            order = np.lexsort((place, text, labels))
-            labels = labels[order]
-            later = order[1:][labels[1:] == labels[:-1]]
+            labels = np.zeros((len(text), 8), np.uint8)
+            labels[:, 2:] = np.frombuffer(b"".join(rows["labels"]), np.uint8).reshape(-1, 6)
+            labels = labels.view("<u8")[:, 0]
+            order = np.argsort(labels)
+            equal = _equal_neighbours(labels, order)
+            shared = np.zeros(len(text), bool)
+            shared[order[1:]] = equal
+            shared[order[:-1]] |= equal
+            text, place = text[shared], place[shared]
+        return _by_bucket(text, place, buckets)
+
+    return find
+
+
+def _positions(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Texts and word positions of packed rows."""
+    text, place = (np.concatenate([np.zeros(0, np.int64), *(_unpacked(row[name], row["n"]) for row in rows)])
+                   for name in ("texts", "places"))
+    return text, place
+
+
+def _digests(size: int, buckets: int):
+    """128-bit hashes of the words of a bucket's candidates. Only the first of
+    equal ones goes on to be compared with other buckets; the others are known
+    repeats and travel without a hash."""
+    def digest(docs: pa.Table, candidates: pa.Table) -> pa.Table:
+        text, place = _positions(candidates.to_pylist())
+        row_of = {doc: row for row, doc in enumerate(docs["doc_id"].to_pylist())} if len(text) else {}
+        texts, places, made = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], bytearray()
+        for doc, at in _by_key(text):
+            runs = np.unique(place[at])
+            words = docs["text"][row_of[int(doc)]].as_py().encode("utf-8", "surrogatepass").split()
+            line = b" ".join(words)
+            edges = np.cumsum([0] + [len(word) + 1 for word in words])
+            for low, high in zip(edges[runs].tolist(), (edges[runs + size] - 1).tolist()):
+                made += blake2b(line[low:high], digest_size=16).digest()
+            texts.append(np.full(len(runs), doc))
+            places.append(runs)
+        text, place = np.concatenate(texts), np.concatenate(places)
+        keys = np.frombuffer(bytes(made), "<u8").reshape(-1, 2)
+        order = np.lexsort((keys[:, 1], keys[:, 0]))
+        task = (keys[:, 0] % U64(buckets)).astype(np.int64)
+        again = order[1:][_equal_neighbours(keys, order)]
+        task[again] = -1 - text[again] % buckets
+        rows = [{"task": int(key), "texts": _packed(text[at]), "places": _packed(place[at]), "n": len(at),
+                 "digests": keys[at].tobytes() if key >= 0 else b""} for key, at in _by_key(task)]
+        return pa.Table.from_pylist(rows, pa.schema([("task", pa.int64()), ("texts", pa.binary()), ("places", pa.binary()),
+                                                     ("n", pa.int64()), ("digests", pa.binary())]))
+
+    return digest
+
+
+def _repeats(buckets: int):
+    """Repeated runs among candidates: all but the first of equal hashes."""
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        text, place = _positions(rows.to_dict("records"))
+        if rows["task"].iloc[0] >= 0:
+            keys = np.frombuffer(b"".join(rows["digests"]), "<u8").reshape(-1, 2)
+            order = np.lexsort((place, text, keys[:, 1], keys[:, 0]))
+            later = order[1:][_equal_neighbours(keys, order)]
             text, place = text[later], place[later]
-        order = np.lexsort((place, text))
-        text, place = text[order], place[order]
-        found = [(bucket, _packed(text[at]), _packed(place[at]), len(at)) for bucket, at in _by_key(text % buckets)]
-        return pd.DataFrame(found, columns=["bucket", "texts", "places", "n"])
+        return _by_bucket(text, place, buckets)
 
     return find
 
@@ -157,8 +235,7 @@ def _prime_from(number: int) -> int:
 
 def _cut(size: int, schema: StructType):
     def cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
-        text, place = (np.concatenate([np.zeros(0, np.int64), *(_unpacked(row[name], row["n"]) for row in repeats.to_pylist())])
-                       for name in ("texts", "places"))
+        text, place = _positions(repeats.to_pylist())
         runs = {int(text[at[0]]): place[at] for _, at in _by_key(text)}
         kept, totals, removed = [], [], []
         for doc, value in zip(docs["doc_id"].to_pylist(), docs["text"]):
@@ -199,8 +276,9 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     `docs` has them; other columns stay. Null texts stay null with no words.
     doc_id must be unique.
 
-    Runs are compared by 64-bit labels, so two different ones are taken for
-    equal about once in 10^19 pairs.
+    Short labels only find candidates. Whether two runs are equal is decided
+    by a 128-bit hash of their words, so different ones are taken for equal
+    about once in 10^38 pairs.
     """
     texts = docs.select("doc_id", "text")
     slots = texts.mapInPandas(_histogram(size), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()
@@ -209,9 +287,12 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
         weights[row["slot"]] = row["n"]
     division = Division(weights, GROUP_SUFFIXES)
     buckets = _prime_from(max(11, math.ceil(weights.sum() / GROUP_SUFFIXES)))
-    found = (texts.mapInPandas(_suffixes(size, division, buckets), _SUFFIXES).groupBy("task")
-             .applyInPandas(_repeats(buckets), "bucket long, texts binary, places binary, n long"))
+    # both uses of the dealt texts share one shuffle
+    dealt = docs.groupBy(F.pmod("doc_id", F.lit(buckets)))
+    candidates = (texts.mapInPandas(_suffixes(size, division, buckets), _SUFFIXES).groupBy("task")
+                  .applyInPandas(_candidates(buckets), _PLACES))
+    found = (dealt.cogroup(candidates.groupBy("bucket")).applyInArrow(_digests(size, buckets), _DIGESTS)
+             .groupBy("task").applyInPandas(_repeats(buckets), _PLACES))
     added = [StructField("n_words", LongType()), StructField("n_removed", LongType())]
     schema = StructType([field for field in docs.schema if field.name not in ("n_words", "n_removed")] + added)
-    return (docs.groupBy(F.pmod("doc_id", F.lit(buckets))).cogroup(found.groupBy("bucket"))
-            .applyInArrow(_cut(size, schema), schema))
+    return dealt.cogroup(found.groupBy("bucket")).applyInArrow(_cut(size, schema), schema)

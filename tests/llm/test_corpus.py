@@ -62,8 +62,16 @@ def test_bands_reach_the_recall():
         assert 1 - (1 - threshold ** rows) ** bands >= recall > 1 - (1 - threshold ** rows) ** (bands - 1)
 
 
-@pytest.mark.parametrize("group", [repeats.GROUP_SUFFIXES, 40])
-def test_repeats_equal_brute_force(docs, texts, monkeypatch, group):
+@pytest.mark.parametrize("group, bits", [(repeats.GROUP_SUFFIXES, 64), (40, 64), (400, 3)])
+def test_repeats_equal_brute_force(docs, texts, monkeypatch, group, bits):
+    labels = repeats._labels
+
+    def shortened(words, offsets, size):
+        # with few bits, most different runs share a label
+        starts, found = labels(words, offsets, size)
+        return starts, found >> np.uint64(64 - bits) << np.uint64(64 - bits)
+
+    monkeypatch.setattr(repeats, "_labels", shortened)
     monkeypatch.setattr(repeats, "GROUP_SUFFIXES", group)
     seen, expected = set(), {}
     for i, text in texts:
