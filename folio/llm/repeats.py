@@ -1,13 +1,11 @@
 """Removal of word sequences that the corpus has already shown.
 
-Every run of `size` consecutive words is one suffix of a text, cut at that
-depth. All suffixes together form a suffix tree that is built in parts: each
-suffix has a label whose leading bits come from its first words, the next ones
-from more words and the last from the whole run, so sorting labels sorts
-suffixes along the tree. A histogram of leading bits divides the tree into
-groups that fit in memory; a frequent prefix gets more bits and so more
-groups. In the sorted labels of a group, leaves below one node of full depth
-stand side by side: that node is a repeat, and all but its first leaf go.
+Every run of `size` consecutive words gets a label: its leading bits are a hash
+of the first words, the next ones of more words and the last of the whole run.
+A histogram of leading bits divides the labels into groups that fit in memory;
+labels with a frequent beginning are spread over several groups by a hash of
+the whole label. Runs that share a label within a group are candidates. The
+words of candidates are hashed in full, and of equal ones all but the first go.
 """
 
 from __future__ import annotations
@@ -59,7 +57,7 @@ def _histogram(size: int):
 
 class Division:
     """Which group a label belongs to. Neighbouring light slots share a group;
-    a heavy slot is divided further by the bits that follow."""
+    a heavy slot is divided further by a hash of the whole label."""
 
     def __init__(self, weights: np.ndarray, target: int):
         self.parts = np.maximum(1, -(-weights // target)).astype(U64)
