@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import fingerprints, language, ngram_join, packing, pieces, quality, repeats, topk, toxicity
+from folio.llm import (fingerprints, infilling, language, ngram_join, packing, pieces, quality, repeats, secrets,
+                       topk, toxicity)
 from folio.llm.samples import bounded, labelled_texts, remainder
 
 #: Labelled rows that a classifier is fitted on, at most (about).
@@ -106,3 +107,27 @@ def encoded_documents(spark: SparkSession, root: str, model: str | None = None)
     encode = pieces.checked_encoder(vocabulary)
     return (table(spark, root, "documents").select("doc_id", encode("text").alias("_made"))
             .select("doc_id", F.size("_made.pieces").alias("n_pieces"), "_made.restored", "_made.pieces"))
+
+
+def document_secrets(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Secrets in every document: how many of each written form, a digest of
+    their places, and the places of all, random strings included. `vocabulary`
+    is a tiktoken rank file; by default the one in TOKENIZER_DIR."""
+    ranks = secrets.load_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    found = table(spark, root, "documents").select("doc_id", secrets.finder(ranks)("text").alias("_found"))
+    of_kind = lambda kind: F.filter("_found", lambda span: span["kind"] == kind)
+    written = secrets.listed(F.filter("_found", lambda span: span["kind"] != secrets.RANDOM))
+    return found.select("doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERNS],
+                        F.sha2(written.cast("binary"), 256).alias("base_sha256"), secrets.listed(F.col("_found")).alias("spans"))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, as digests of the output and
+    of the text restored from it."""
+    text, key = F.col("text"), F.col("doc_id")
+    made = (table(spark, root, "documents").select("doc_id", "text", infilling.form(text, key).alias("form"))
+            .select("doc_id", "form", infilling.arranged(text, F.col("form"), key).alias("_made")))
+    counted = lambda name: F.when(F.col("form") != infilling.PLAIN, F.col(f"_made.{name}")).alias(name)
+    return made.select("doc_id", F.col("_made.units").alias("n"), "form", counted("prefix_chars"),
+                       counted("middle_chars"), F.sha2("_made.output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(F.col("_made.output"), F.col("form")), 256).alias("restored_sha256"))
