@@ -142,16 +142,16 @@ def _batches(values: pd.Series) -> Iterator[slice]:
 def _arranged(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     for texts, first, second, forms in parts:
         cuts, forms = np.stack([first, second], 1).astype(np.int64), forms.to_numpy(object)
-        yield pd.DataFrame([row for part in _batches(texts)
-                            for row in arrange(texts[part].tolist(), cuts[part], forms[part])], columns=_MADE.names)
+        for part in _batches(texts):
+            yield pd.DataFrame(arrange(texts[part].tolist(), cuts[part], forms[part]), columns=_MADE.names)
 
 
 @F.pandas_udf(T.BinaryType())
 def _restored(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     for outputs, forms in parts:
         forms = forms.to_numpy(object)
-        yield pd.Series([text for part in _batches(outputs) for text in restore(outputs[part].tolist(), forms[part])],
-                        dtype=object)
+        for part in _batches(outputs):
+            yield pd.Series(restore(outputs[part].tolist(), forms[part]), dtype=object)
 
 
 def form(text: Column, key: Column, seed: int = 42, moved: int = 50, suffix_first: int = 80) -> Column:
