@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from folio.functions.dates import utc_day
 from folio.functions.ranking import next_marked
 from folio.operators.integrity import ON_LOAN
 from folio.session import shared_dir
@@ -131,7 +132,7 @@ def apply_desk_events(events: DataFrame, loans: DataFrame) -> dict[str, DataFram
     ``loans`` (the new snapshot) and ``rejected`` (refused checkouts).
     """
     d = judge_events(events, loans).cache()
-    event_day = F.to_date(F.col("event_at"))
+    event_day = utc_day("event_at")
     closed = (d.filter((F.col("kind") == "return") & F.col("accepted"))
               .select("loan_id", event_day.alias("_returned")))
     new = (d.filter((F.col("kind") == "checkout") & F.col("accepted"))

@@ -31,22 +31,20 @@ def _cleaned(items: DataFrame) -> DataFrame:
                         *[strip_or_empty(c).alias(c) for c in ["title", "author", "image_url", "publication_year"]])
 
 
-def ingest_books_strict(items: DataFrame) -> DataFrame:
-    """Single JSON submissions that need title, author and cover URL."""
+def _strict(items: DataFrame) -> DataFrame:
     c = _cleaned(items)
     incomplete = (F.col("title") == "") | (F.col("author") == "") | (F.col("image_url") == "")
     return c.select(
-        "submission_id", "title", "author", "image_url",
+        "submission_id", "item_index", "title", "author", "image_url",
         blank_to_null("publication_year").alias("publication_year"),
         F.when(F.col("parse_error").isNotNull(), F.col("parse_error"))
         .when(incomplete, F.lit(REQUIRED_STRICT)).alias("reject_reason"))
 
 
-def ingest_books_lenient(items: DataFrame) -> DataFrame:
-    """Legacy submissions, JSON or form, that need only a title."""
+def _lenient(items: DataFrame) -> DataFrame:
     c = _cleaned(items)
     return c.select(
-        "submission_id", "title",
+        "submission_id", "item_index", "title",
         blank_to_null("author").alias("author"),
         blank_to_null("image_url").alias("image_url"),
         blank_to_null("publication_year").alias("publication_year"),
@@ -54,6 +52,16 @@ def ingest_books_lenient(items: DataFrame) -> DataFrame:
         .when(F.col("title") == "", F.lit(REQUIRED_TITLE)).alias("reject_reason"))
 
 
+def ingest_books_strict(items: DataFrame) -> DataFrame:
+    """Single JSON submissions that need title, author and cover URL."""
+    return _strict(items).drop("item_index")
+
+
+def ingest_books_lenient(items: DataFrame) -> DataFrame:
+    """Legacy submissions, JSON or form, that need only a title."""
+    return _lenient(items).drop("item_index")
+
+
 def bulk_items(items: DataFrame) -> DataFrame:
     """Per list item: ``outcome`` inserted / skipped / rejected with reason.
 
@@ -93,21 +101,12 @@ def ingest_books_bulk(items: DataFrame) -> DataFrame:
 def book_outcomes(items: DataFrame) -> DataFrame:
     """Every parsed item with the outcome of its route's rules and the cleaned
     book it would store."""
-    single_cols = ["submission_id", "item_index", "title", "author", "image_url", "publication_year"]
-    strict = items.filter(F.col("route") == "/api/books")
-    lenient = items.filter(F.col("route") == "/api/add_book")
-    bulk = items.filter(F.col("route") == "/api/seed")
-
-    def single(checked: DataFrame, src: DataFrame) -> DataFrame:
-        idx = src.select("submission_id", "item_index")
-        return checked.join(idx, "submission_id").select(
-            *single_cols,
-            F.when(F.col("reject_reason").isNull(), F.lit("inserted")).otherwise(F.lit("rejected")).alias("outcome"),
-            F.col("reject_reason").alias("reason"))
-
-    return (single(ingest_books_strict(strict), strict)
-            .unionByName(single(ingest_books_lenient(lenient), lenient))
-            .unionByName(bulk_items(bulk).select(*single_cols, "outcome", "reason")))
+    columns = ["submission_id", "item_index", "title", "author", "image_url", "publication_year"]
+    of_route = lambda route: items.filter(F.col("route") == route)
+    single = _strict(of_route("/api/books")).unionByName(_lenient(of_route("/api/add_book")))
+    return (single.select(*columns, F.when(F.col("reject_reason").isNull(), "inserted").otherwise("rejected").alias("outcome"),
+                          F.col("reject_reason").alias("reason"))
+            .unionByName(bulk_items(of_route("/api/seed")).select(*columns, "outcome", "reason")))
 
 
 def assign_ids(rows: DataFrame, order: list, existing_max: int | None, high_water: int | None = None,
@@ -121,7 +120,7 @@ def assign_ids(rows: DataFrame, order: list, existing_max: int | None, high_wate
 # ----------------------------------------------------------------- reviews
 
 
-def _text_or_crash(obj: Column, name: str) -> tuple[Column, Column]:
+def _text_or_crash(name: str) -> tuple[Column, Column]:
     """(stripped text or '', invalid) as ``(data.get(name) or "").strip()``."""
     f, k = F.col(f"_f_{name}"), F.col(f"_k_{name}")
     is_str = k == "STRING"
@@ -129,7 +128,7 @@ def _text_or_crash(obj: Column, name: str) -> tuple[Column, Column]:
     return F.coalesce(value, F.lit("")), F.coalesce(truthy(f, k) & ~is_str, F.lit(False))
 
 
-def _book_id_text(obj: Column) -> Column:
+def _book_id_text() -> Column:
     """``str(data.get("book_id") or "").strip()``; integers as digits."""
     f, k = F.col("_f_book_id"), F.col("_k_book_id")
     text = (F.when(~F.coalesce(truthy(f, k), F.lit(False)), F.lit(""))
@@ -142,7 +141,7 @@ def _book_id_text(obj: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _rating(obj: Column) -> tuple[Column, Column, Column]:
+def _rating() -> tuple[Column, Column, Column]:
     """(missing, integral value as decimal(38,0) or NULL, integral flag)
     following Python's ``int()`` on the JSON value."""
     f, k = F.col("_f_rating"), F.col("_k_rating")
@@ -192,16 +191,15 @@ def ingest_reviews(submissions: DataFrame, books: DataFrame) -> DataFrame:
     fields = objects.select("submission_id", *[field(F.col("_obj"), n).alias(f"_f_{n}") for n in names])
     fields = fields.select("submission_id", *[c for n in names
                                               for c in (F.col(f"_f_{n}"), kind(F.col(f"_f_{n}")).alias(f"_k_{n}"))])
-    obj = F.col("_obj")
-    title, bad_title = _text_or_crash(obj, "book_title")
-    reviewer, bad_reviewer = _text_or_crash(obj, "reviewer")
-    text, bad_text = _text_or_crash(obj, "text")
-    missing, value, integral = _rating(obj)
+    title, bad_title = _text_or_crash("book_title")
+    reviewer, bad_reviewer = _text_or_crash("reviewer")
+    text, bad_text = _text_or_crash("text")
+    missing, value, integral = _rating()
     shared_dir(submissions.sparkSession)
     # Parsed rows feed two branches (title probes and the rows themselves);
     # the checkpoint parses each body once and keeps the parsing code out of
     # the aggregation that collects the probes.
-    parsed = fields.select("submission_id", _book_id_text(obj).alias("_ref"), title.alias("_title"),
+    parsed = fields.select("submission_id", _book_id_text().alias("_ref"), title.alias("_title"),
                            reviewer.alias("reviewer"), text.alias("text"),
                            (bad_title | bad_reviewer | bad_text).alias("_bad"),
                            bad_title.alias("_bad_title"),

@@ -18,7 +18,7 @@ de-duplicated first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.session import shared_dir
@@ -119,16 +119,18 @@ def resolve_book_ref(requests: DataFrame, books: DataFrame, key: str = "lookup_i
         F.when(F.col("_id") != "", F.lit("id")).otherwise(F.lit("none")).alias("source")))
 
 
-def attach_titles(book_ids: DataFrame, books: DataFrame, col: str = "book_id") -> DataFrame:
-    """``book_id, title`` for free-text book ids; unknown ids get 'Book <id>'.
+def catalogue_number(col: str) -> Column:
+    """The number that a free-text book id spells: a decimal integer, with
+    optional surrounding white space, sign, leading zeros and an all-zero
+    fraction; NULL for other texts."""
+    digits = F.regexp_extract(F.col(col), r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
+    return F.when(F.col(col).rlike(r"^\s*[+-]?[0-9]+(\.0*)?\s*$"), digits.try_cast("decimal(38,0)").try_cast("long"))
 
-    An id is looked up when it spells a decimal integer, with optional
-    surrounding white space, sign, leading zeros and an all-zero fraction.
-    """
-    ids = book_ids.select(col).distinct()
-    m = F.regexp_extract(F.col(col), r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
-    numeric = F.when(F.col(col).rlike(r"^\s*[+-]?[0-9]+(\.0*)?\s*$"), m.try_cast("decimal(38,0)").try_cast("long"))
-    keyed = ids.withColumn("_num", numeric)
+
+def attach_titles(book_ids: DataFrame, books: DataFrame, col: str = "book_id") -> DataFrame:
+    """``book_id, title`` for free-text book ids; ids that name no book get
+    'Book <id>'."""
+    keyed = book_ids.select(col).distinct().withColumn("_num", catalogue_number(col))
     catalogue = books.select(F.col("book_id").alias("_num"), F.col("title").alias("_title"), F.lit(True).alias("_hit"))
     titled = keyed.join(catalogue, "_num", "left")
     return titled.select(

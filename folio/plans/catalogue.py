@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from folio.functions.ranking import dense_number
 from folio.operators import catalog, resolve, reviews
-from folio.plans.common import load, output_store
+from folio.plans.common import load, opened, output_store
 from folio.sources import exports
 from folio.sources import tables as io
-from folio.sources.schemas import SCHEMAS
+from folio.sources.store import Store
 
 REVIEW_ROUTES = ["/api/reviews", "/api/reviews/avg"]
 
@@ -53,10 +53,12 @@ def read_review_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clustered_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Store loans by (book, return date) and reviews by (book, newest first)."""
+    """Store loans by (book, return date) and reviews by (book, newest first).
+    A second copy of the loans serves lookups by book, student or librarian."""
     out = output_store(spark, "clustered_write", store)
     t = load(spark, root, "loans", "reviews")
     io.clustered_write(t["reviews"], io.table_path(out, "reviews"), ["book_id", F.col("created_at").desc()])
+    io.interleaved_write(t["loans"], io.table_path(out, "loans_by_any_key"), ["book_id", "student_id", "checked_out_by"])
     return io.clustered_write(t["loans"], io.table_path(out, "loans"), ["book_id", "returned_on"])
 
 
@@ -128,25 +130,30 @@ def top_rated_requests(spark: SparkSession, root: str) -> DataFrame:
 def delete_reviews(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Process deletion requests and write the reviews table without the
     deleted reviews; returns the per-request outcomes."""
-    out = output_store(spark, "delete_reviews", store)
-    t = load(spark, root, "review_deletions", "reviews")
-    outcomes = io.materialise(reviews.delete_reviews(t["review_deletions"], t["reviews"]), out, "deletion_outcomes")
+    tables = opened(spark, root, "delete_reviews", store)
+    return _delete_reviews(tables, tables.read("reviews"))[0]
+
+
+def review_deletion_outcomes(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Apply the deletions to the store as ``apply_review_deletions`` does, and
+    return the outcome of every request."""
+    tables = Store(spark, root, store)
+    return _delete_reviews(tables, reviews.distinct_reviews(tables.read("reviews")))[0]
+
+
+def _delete_reviews(tables: Store, stored: DataFrame) -> tuple[DataFrame, Store]:
+    """Outcome of every request, and the store with what remains of `stored`."""
+    requests = io.read_table(tables.spark, tables.root, "review_deletions")
+    outcomes = io.materialise(reviews.delete_reviews(requests, stored), tables.path, "deletion_outcomes")
     deleted = outcomes.filter(F.col("outcome") == "deleted").select("review_id")
-    io.write_table(t["reviews"].join(deleted, "review_id", "left_anti").select(*SCHEMAS["reviews"].names),
-                   out, "reviews")
-    return outcomes
+    return outcomes, tables.commit({"reviews": stored.join(deleted, "review_id", "left_anti")})
 
 
 def apply_review_deletions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The review collection after all deletions, written as a new snapshot
-    with the per-request outcomes beside it."""
-    out = output_store(spark, "apply_review_deletions", store)
-    t = load(spark, root, "review_deletions", "reviews")
-    outcomes = io.materialise(reviews.delete_reviews(t["review_deletions"], t["reviews"]), out, "deletion_outcomes")
-    deleted = outcomes.filter(F.col("outcome") == "deleted").select("review_id")
-    remaining = reviews.distinct_reviews(t["reviews"]).join(deleted, "review_id", "left_anti") \
-        .select(*reviews.REVIEW_COLUMNS)
-    return io.materialise(remaining, out, "reviews")
+    """The review collection after all deletions, each review once, written as
+    a new snapshot with the per-request outcomes beside it."""
+    tables = opened(spark, root, "apply_review_deletions", store)
+    return _delete_reviews(tables, reviews.distinct_reviews(tables.read("reviews")))[1].read("reviews")
 
 
 def _distinct_requests(lookups: DataFrame) -> DataFrame:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.ranking import positions_within
-from folio.operators import desk, generate, integrity, lending, reports
-from folio.plans.common import AS_OF, LOAD_DATE, append_to, current, load, output_store
+from folio.operators import desk, generate, integrity, lending, reports, usage
+from folio.plans.common import AS_OF, LOAD_DATE, load, opened, output_store
 from folio.sources import tables as io
 from folio.sources.schemas import CIRCULATION, SCHEMAS, SHIFTS
+from folio.sources.store import Store
 
 # A payment run settles fines issued before this date by default.
 PAY_BEFORE = dt.date(2025, 1, 1)
@@ -111,15 +111,14 @@ def delete_cascade(spark: SparkSession, root: str, store: str | None = None,
                    targets: DataFrame | None = None) -> DataFrame:
     """Delete students (by default those with an impossible year of study)
     with their loans and fines; writes the three new tables."""
-    out = output_store(spark, "delete_cascade", store)
-    t = load(spark, root, "students", "loans", "fines")
+    tables = opened(spark, root, "delete_cascade", store)
+    t = tables.load("students", "loans", "fines")
     if targets is None:
         s = t["students"]
         targets = s.filter(s.year_of_study.isNotNull() & ~s.year_of_study.between(1, 8)).select("student_id")
     r = integrity.delete_cascade(t["students"], t["loans"], t["fines"], targets)
-    deleted = io.materialise(r["deleted"], out, "deleted_rows")
-    for name in ("students", "loans", "fines"):
-        io.write_table(r[name], out, name)
+    deleted = io.materialise(r["deleted"], tables.path, "deleted_rows")
+    tables.commit({name: r[name] for name in t})
     return deleted
 
 
@@ -127,15 +126,14 @@ def delete_set_null(spark: SparkSession, root: str, store: str | None = None,
                     targets: DataFrame | None = None) -> DataFrame:
     """Delete librarians (by default those with an off-list shift), keeping
     their loans with ``checked_out_by`` NULL; writes both new tables."""
-    out = output_store(spark, "delete_set_null", store)
-    t = load(spark, root, "librarians", "loans")
+    tables = opened(spark, root, "delete_set_null", store)
+    t = tables.load("librarians", "loans")
     if targets is None:
         targets = t["librarians"].filter(~F.coalesce(F.col("shift").isin(*SHIFTS), F.lit(False))) \
             .select("librarian_id")
     r = integrity.delete_set_null(t["librarians"], t["loans"], targets)
-    changes = io.materialise(r["changes"], out, "changes")
-    io.write_table(r["librarians"], out, "librarians")
-    io.write_table(r["loans"], out, "loans")
+    changes = io.materialise(r["changes"], tables.path, "changes")
+    tables.commit({name: r[name] for name in t})
     return changes
 
 
@@ -153,12 +151,13 @@ def pay_fines(spark: SparkSession, root: str, store: str | None = None,
               issued_before: dt.date | None = PAY_BEFORE) -> DataFrame:
     """Pay the unpaid fines issued before a date (None: the lowest unpaid
     fine); writes the new fines table and returns the changed rows."""
-    out = output_store(spark, "pay_fines", store)
-    fines = io.read_table(spark, root, "fines")
+    tables = opened(spark, root, "pay_fines", store)
+    fines = tables.read("fines")
     targets = None if issued_before is None else fines.filter(F.col("issued_on") < F.lit(issued_before)).select("fine_id")
     new, changed = lending.pay_fines(fines, targets)
-    io.write_table(new, out, "fines")
-    return io.materialise(changed, out, "paid")
+    paid = io.materialise(changed, tables.path, "paid")
+    tables.commit({"fines": new})
+    return paid
 
 
 def _return_targets(events: DataFrame) -> DataFrame:
@@ -169,106 +168,86 @@ def return_loans(spark: SparkSession, root: str, store: str | None = None, as_of
                  from_desk_returns: bool = True) -> DataFrame:
     """Mark as returned the loans named by desk return events (or, without
     them, the lowest open loan); writes the new loans table."""
-    out = output_store(spark, "return_loans", store)
-    t = load(spark, root, "loans", "loan_events")
-    targets = _return_targets(t["loan_events"]) if from_desk_returns else None
-    new, changed = lending.return_loans(t["loans"], as_of, targets)
-    io.write_table(new, out, "loans")
-    return io.materialise(changed, out, "returned")
+    tables = opened(spark, root, "return_loans", store)
+    targets = _return_targets(io.read_table(spark, root, "loan_events")) if from_desk_returns else None
+    new, changed = lending.return_loans(tables.read("loans"), as_of, targets)
+    returned = io.materialise(changed, tables.path, "returned")
+    tables.commit({"loans": new})
+    return returned
 
 
 def manual_late_fee(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF,
                     amount: str = "7.50") -> DataFrame:
     """The scripted manual fee on the highest-id loan if it came back late;
     appends it to the fines in the store."""
-    out = output_store(spark, "manual_late_fee", store)
-    fines, loans = (current(spark, root, out, name) for name in ("fines", "loans"))
-    new, report = lending.manual_late_fee(fines, loans, as_of, None, amount)
-    report = io.materialise(report, out, "manual_fee_report")
-    append_to(spark, new, root, out, "fines")
+    return _charge_late_fee(opened(spark, root, "manual_late_fee", store), as_of, None, amount)
+
+
+def _charge_late_fee(tables: Store, as_of, targets: DataFrame | None, amount: str = "7.50") -> DataFrame:
+    new, report = lending.manual_late_fee(tables.read("fines"), tables.read("loans"), as_of, targets, amount)
+    report = io.materialise(report, tables.path, "manual_fee_report")
+    tables.commit(added={"fines": new})
     return report
 
 
 def return_with_late_fee(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF) -> DataFrame:
     """Return the loans named by desk return events, then charge the manual
     fee on those that came back after their due date."""
-    out = output_store(spark, "return_with_late_fee", store)
-    t = load(spark, root, "loans", "loan_events")
-    new_loans, changed = lending.return_loans(t["loans"], as_of, _return_targets(t["loan_events"]))
-    loans_now = io.materialise(new_loans, out, "loans")
-    changed_now = io.materialise(changed, out, "returned")
-    fines_rows, report = lending.manual_late_fee(current(spark, root, out, "fines"), loans_now, as_of,
-                                                 changed_now.select("loan_id"))
-    report = io.materialise(report, out, "manual_fee_report")
-    append_to(spark, fines_rows, root, out, "fines")
-    return report
+    path = output_store(spark, "return_with_late_fee", store)
+    returned = return_loans(spark, root, path, as_of)
+    return _charge_late_fee(Store(spark, root, path), as_of, returned.select("loan_id"))
 
 
 def circulation_mutations(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF) -> DataFrame:
     """The maintenance script: preview and pay one fine, preview and return
     one loan, then the manual late fee check; each step sees the last write."""
-    out = output_store(spark, "circulation_mutations", store)
-    t = load(spark, root, "fines", "loans")
-    cols = {"stage": "string", "fine_id": "long", "loan_id": "long", "status": "string",
-            "amount": "decimal(12,2)", "borrowed_on": "date", "due_on": "date", "returned_on": "date"}
-
-    def shaped(df: DataFrame, order: int) -> DataFrame:
-        return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(ty).alias(c)
-                           for c, ty in cols.items()], F.lit(order).alias("_step"))
-
-    steps = [shaped(lending.first_unpaid_fine(t["fines"], 1), 1)]
-    fines1, paid = lending.pay_fines(t["fines"])
-    fines1 = io.materialise(fines1, out, "fines_paid")
-    steps.append(shaped(paid, 2))
-    steps.append(shaped(lending.first_active_loan(t["loans"], 1), 3))
-    loans1, returned = lending.return_loans(t["loans"], as_of)
-    loans1 = io.materialise(loans1, out, "loans")
-    steps.append(shaped(returned, 4))
-    fee_rows, fee = lending.manual_late_fee(fines1, loans1, as_of)
-    io.write_table(fines1.unionByName(fee_rows), out, "fines")
-    steps.append(shaped(fee, 5))
-    result = io.materialise(reduce(DataFrame.unionByName, steps), out, "steps")
-    return result.orderBy("_step").drop("_step")
+    path = output_store(spark, "circulation_mutations", store)
+    before = Store(spark, root, path)
+    steps = [lending.first_unpaid_fine(before.read("fines"), 1), pay_fines(spark, root, path, None),
+             lending.first_active_loan(before.read("loans"), 1),
+             return_loans(spark, root, path, as_of, from_desk_returns=False), manual_late_fee(spark, root, path, as_of)]
+    columns = {"stage": "string", "fine_id": "long", "loan_id": "long", "status": "string",
+               "amount": "decimal(12,2)", "borrowed_on": "date", "due_on": "date", "returned_on": "date"}
+    shaped = [step.select(*[(F.col(c) if c in step.columns else F.lit(None)).cast(kind).alias(c)
+                            for c, kind in columns.items()], F.lit(order).alias("_step"))
+              for order, step in enumerate(steps)]
+    return io.materialise(reduce(DataFrame.unionByName, shaped), path, "steps").orderBy("_step").drop("_step")
 
 
 # -------------------------------------------------------------------- fines
 
-def _append_fines(spark: SparkSession, root: str, out: str, new: DataFrame) -> DataFrame:
-    new = io.materialise(new, out, f"new_fines_{uuid.uuid4().hex[:12]}")
-    append_to(spark, new, root, out, "fines")
-    return new
+def _append_fines(tables: Store, new: DataFrame) -> DataFrame:
+    """Add the new fines to the store, and return them as stored."""
+    last = lending.max_id(tables.read("fines"), "fine_id")
+    return tables.commit(added={"fines": new}).read("fines").filter(F.col("fine_id") > last)
 
 
 def assess_overdue_fines(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF) -> DataFrame:
-    out = output_store(spark, "assess_overdue_fines", store)
-    t = {name: current(spark, root, out, name) for name in ("loans", "fines")}
-    return _append_fines(spark, root, out, lending.assess_overdue_fines(t["loans"], t["fines"], as_of))
+    tables = opened(spark, root, "assess_overdue_fines", store)
+    return _append_fines(tables, lending.assess_overdue_fines(tables.read("loans"), tables.read("fines"), as_of))
 
 
 def assess_late_return_fines(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    out = output_store(spark, "assess_late_return_fines", store)
-    t = {name: current(spark, root, out, name) for name in ("loans", "fines")}
-    return _append_fines(spark, root, out, lending.assess_late_return_fines(t["loans"], t["fines"]))
+    tables = opened(spark, root, "assess_late_return_fines", store)
+    return _append_fines(tables, lending.assess_late_return_fines(tables.read("loans"), tables.read("fines")))
 
 
 def top_up_fines(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF,
                  minimum: int | None = None, grow_by: int = 3) -> DataFrame:
     """Top the fines table up to ``minimum`` rows; by default to its current
     size plus ``grow_by``."""
-    out = output_store(spark, "top_up_fines", store)
-    t = {name: current(spark, root, out, name) for name in ("loans", "fines")}
-    count = t["fines"].count()
+    tables = opened(spark, root, "top_up_fines", store)
+    fines = tables.read("fines")
+    count = fines.count()
     target = count + grow_by if minimum is None else minimum
-    return _append_fines(spark, root, out, lending.top_up_fines(t["fines"], t["loans"], as_of, target,
-                                                                fine_count=count))
+    return _append_fines(tables, lending.top_up_fines(fines, tables.read("loans"), as_of, target, fine_count=count))
 
 
 def assess_fines(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF,
                  minimum: int = 10) -> DataFrame:
     """Overdue, late-return and top-up fines in one run."""
-    out = output_store(spark, "assess_fines", store)
-    t = {name: current(spark, root, out, name) for name in ("loans", "fines")}
-    return _append_fines(spark, root, out, lending.assess_fines(t["loans"], t["fines"], as_of, minimum))
+    tables = opened(spark, root, "assess_fines", store)
+    return _append_fines(tables, lending.assess_fines(tables.read("loans"), tables.read("fines"), as_of, minimum))
 
 
 # ---------------------------------------------------------------- desk feed
@@ -283,12 +262,12 @@ def apply_defaults(spark: SparkSession, root: str, as_of=LOAD_DATE) -> DataFrame
 def apply_desk_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Apply desk checkouts and returns; writes the new loans snapshot and
     the rejected checkouts, returns the inserted or returned loans."""
-    out = output_store(spark, "apply_desk_events", store)
-    t = load(spark, root, "loan_events", "loans")
-    r = desk.apply_desk_events(t["loan_events"], t["loans"])
-    io.write_table(r["loans"], out, "loans")
-    io.write_table(r["rejected"], out, "rejected_checkouts")
-    return io.materialise(r["changed"], out, "changed_loans")
+    tables = opened(spark, root, "apply_desk_events", store)
+    r = desk.apply_desk_events(io.read_table(spark, root, "loan_events"), tables.read("loans"))
+    changed = io.materialise(r["changed"], tables.path, "changed_loans")
+    io.write_table(r["rejected"], tables.path, "rejected_checkouts")
+    tables.commit({"loans": r["loans"]})
+    return changed
 
 
 # ------------------------------------------------------------ demonstration
@@ -326,27 +305,23 @@ def _seed_tables(spark: SparkSession, as_of) -> dict[str, DataFrame]:
     }
 
 
+def _load_seed(tables: Store, as_of) -> Store:
+    """Put the demonstration library in place of the store's circulation
+    tables, and note how many rows of each it replaces."""
+    io.materialise(io.row_counts(tables.load(*CIRCULATION)), tables.path, "replaced_rows")
+    return tables.commit(_seed_tables(tables.spark, as_of))
+
+
 def seed_demo_library(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF) -> DataFrame:
-    """Write the demonstration library into the store, replacing the
-    snapshot's circulation tables, and return its fines."""
-    out = output_store(spark, "seed_demo_library", store)
-    _circulation(spark, root)
-    seeded = _seed_tables(spark, as_of)
-    for name in CIRCULATION:
-        io.write_table(seeded[name], out, name)
-    return io.read_table(spark, out, "fines")
+    """Load the demonstration library into the store and return its fines."""
+    return _load_seed(opened(spark, root, "seed_demo_library", store), as_of).read("fines")
 
 
 def reset_and_reload(spark: SparkSession, root: str, store: str | None = None, as_of=AS_OF) -> DataFrame:
-    """Write the five circulation tables empty, child-first, then reload them
-    parent-first with the seed."""
-    out = output_store(spark, "reset_and_reload", store)
-    for name in reversed(CIRCULATION):
-        io.write_table(spark.createDataFrame([], SCHEMAS[name]), out, name)
-    seeded = _seed_tables(spark, as_of)
-    for name in CIRCULATION:
-        io.write_table(seeded[name], out, name)
-    return io.table_census(spark, out, CIRCULATION)
+    """Replace all circulation tables by the demonstration library, with ids
+    from 1. Emptying and loading are one version, so no reader meets loans
+    without their books; returns the new row counts."""
+    return io.row_counts(_load_seed(opened(spark, root, "reset_and_reload", store), as_of).load(*CIRCULATION))
 
 
 def overdue_loans_by_due_week(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -357,3 +332,16 @@ def overdue_loans_by_due_week(spark: SparkSession, root: str, as_of=AS_OF) -> Da
 def fines_ledger(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root, "fines", "loans", "students", "books")
     return reports.fines_ledger(t["fines"], t["loans"], t["students"], t["books"])
+
+
+def also_borrowed(spark: SparkSession, root: str) -> DataFrame:
+    """Ten recommendations for the page of every book."""
+    t = load(spark, root, "loans", "books", "students")
+    return usage.also_borrowed(t["loans"], t["books"], t["students"])
+
+
+def book_utilisation(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 9, 1),
+                     end: dt.date = dt.date(2026, 9, 1)) -> DataFrame:
+    """Share of a period, by default the last school year, that each book was out."""
+    t = load(spark, root, "books", "loans")
+    return usage.book_utilisation(t["books"], t["loans"], start, end)

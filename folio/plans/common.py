@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.session import work_dir
-from folio.sources.schemas import SCHEMAS
-from folio.sources.tables import append_rows, read_table, table_exists, table_path
+from folio.sources.store import Store
+from folio.sources.tables import read_table
 
 # The snapshot date the circulation jobs run at by default.
 AS_OF = dt.date(2026, 9, 1)
@@ -24,21 +24,6 @@ def output_store(spark: SparkSession, job: str, store: str | None) -> str:
     return store or work_dir(spark, job)
 
 
-def _added(name: str) -> str:
-    return f"{name}_added"
-
-
-def current(spark: SparkSession, root: str, store: str, name: str) -> DataFrame:
-    """A table as a store sees it: the store's own new version if a job wrote
-    one, else the snapshot in ``root``, and the rows appended in the store."""
-    table = read_table(spark, store if table_exists(spark, store, name) else root, name)
-    if table_exists(spark, store, _added(name)):
-        table = table.unionByName(spark.read.schema(SCHEMAS[name]).parquet(table_path(store, _added(name))))
-    return table
-
-
-def append_to(spark: SparkSession, rows: DataFrame, root: str, store: str, name: str) -> DataFrame:
-    """Append rows to a table without reading or rewriting what it holds: only
-    the new rows are written, to the store. Returns the table as ``current``."""
-    append_rows(spark, rows, store, name, _added(name))
-    return current(spark, root, store, name)
+def opened(spark: SparkSession, root: str, job: str, store: str | None) -> Store:
+    """The store a job changes: the named one, or a new one for this run."""
+    return Store(spark, root, output_store(spark, job, store))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import ingest, oplog
 from folio.operators.lending import max_id
-from folio.plans.common import append_to, current, load, output_store
+from folio.plans.common import load, opened, output_store
 from folio.sources import tables as io
 from folio.sources.payloads import parse_payloads as parse
 from folio.sources.schemas import SCHEMAS
@@ -31,16 +31,17 @@ def ingest_books_lenient(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_books_lenient(_items(spark, root, "/api/add_book"))
 
 
+BOOK_COLUMNS = ["book_id", "title", "author", "image_url", "publication_year"]
+
+
 def ingest_books_bulk(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per-list inserted counts; the inserted items are appended to books."""
-    out = output_store(spark, "ingest_books_bulk", store)
-    items = _items(spark, root, "/api/seed")
-    books = current(spark, root, out, "books")
+    tables = opened(spark, root, "ingest_books_bulk", store)
+    items = io.materialise(_items(spark, root, "/api/seed"), tables.path, "bulk_items")
     inserted = ingest.bulk_items(items).filter(F.col("outcome") == "inserted")
-    numbered = ingest.assign_ids(inserted, ["submission_id", "item_index"], max_id(books, "book_id"))
-    append_to(spark, numbered.select("book_id", "title", "author", "image_url", "publication_year"),
-              root, out, "books")
-    return io.materialise(ingest.ingest_books_bulk(items), out, "bulk_counts")
+    numbered = ingest.assign_ids(inserted, ["submission_id", "item_index"], max_id(tables.read("books"), "book_id"))
+    tables.commit(added={"books": numbered.select(*BOOK_COLUMNS)})
+    return io.materialise(ingest.ingest_books_bulk(items), tables.path, "bulk_counts")
 
 
 def _lenient_accepted(spark: SparkSession, root: str) -> DataFrame:
@@ -58,44 +59,27 @@ def assign_ids(spark: SparkSession, root: str, high_water: int | None = None) ->
 
 def append_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Append accepted legacy-route books to the catalogue."""
-    out = output_store(spark, "append_rows", store)
-    books = current(spark, root, out, "books")
-    numbered = ingest.assign_ids(_lenient_accepted(spark, root), ["submission_id"], max_id(books, "book_id"))
-    new = io.materialise(numbered.select("book_id", "title", "author", "image_url", "publication_year"),
-                         out, "new_books")
-    return append_to(spark, new, root, out, "books")
+    tables = opened(spark, root, "append_rows", store)
+    numbered = ingest.assign_ids(_lenient_accepted(spark, root), ["submission_id"], max_id(tables.read("books"), "book_id"))
+    return tables.commit(added={"books": numbered.select(*BOOK_COLUMNS)}).read("books")
 
 
 def ingest_book_submissions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The whole book-ingest job over every submission route."""
-    out = output_store(spark, "ingest_book_submissions", store)
-    books = current(spark, root, out, "books")
-    return run_book_ingest(spark, io.read_table(spark, root, "book_submissions"), max_id(books, "book_id"), out, root)
-
-
-def run_book_ingest(spark: SparkSession, submissions: DataFrame, base_id: int, out: str,
-                    root: str | None) -> DataFrame:
-    """Parse, validate, number and append; returns per-item outcomes."""
-    outcomes = io.materialise(ingest.book_outcomes(parse(submissions)), out, "book_items")
+    """The whole book-ingest job over every submission route: parse, validate,
+    number and append. Returns per-item outcomes; the store also gets the
+    rejected items and the inserted count of every list."""
+    tables = opened(spark, root, "ingest_book_submissions", store)
+    items = io.materialise(parse(io.read_table(spark, root, "book_submissions")), tables.path, "parsed_items")
+    outcomes = io.materialise(ingest.book_outcomes(items), tables.path, "book_items")
     inserted = outcomes.filter(F.col("outcome") == "inserted")
-    numbered = io.materialise(ingest.assign_ids(inserted, ["submission_id", "item_index"], base_id), out,
-                              "inserted_books")
-    result = outcomes.alias("o").join(numbered.select("submission_id", "item_index", "book_id").alias("n"),
-                                 (F.col("o.submission_id") == F.col("n.submission_id"))
-                                 & F.col("o.item_index").eqNullSafe(F.col("n.item_index")), "left") \
-        .select("o.submission_id", "o.item_index", "o.outcome", "o.reason", "n.book_id")
-    new = numbered.select("book_id", "title", "author", "image_url", "publication_year")
-    if root is None:
-        io.append_rows(spark, new, out, "books")
-    else:
-        append_to(spark, new, root, out, "books")
-    io.write_table(outcomes.filter(F.col("outcome") == "rejected"), out, "book_quarantine")
-    bulk = outcomes.filter(F.col("item_index").isNotNull()).join(
-        submissions.filter(F.col("route") == "/api/seed").select("submission_id"), "submission_id", "left_semi")
-    io.write_table(bulk.groupBy("submission_id").agg(
-        F.sum(F.when(F.col("outcome") == "inserted", 1).otherwise(0)).cast("int").alias("inserted")),
-        out, "bulk_counts")
-    return result
+    numbered = io.materialise(ingest.assign_ids(inserted, ["submission_id", "item_index"],
+                                                max_id(tables.read("books"), "book_id")), tables.path, "inserted_books")
+    io.write_table(outcomes.filter(F.col("outcome") == "rejected"), tables.path, "book_quarantine")
+    io.write_table(ingest.ingest_books_bulk(items.filter(F.col("route") == "/api/seed")), tables.path, "bulk_counts")
+    tables.commit(added={"books": numbered.select(*BOOK_COLUMNS)})
+    same = (F.col("o.submission_id") == F.col("n.submission_id")) & F.col("o.item_index").eqNullSafe(F.col("n.item_index"))
+    return (outcomes.alias("o").join(numbered.alias("n"), same, "left")
+            .select("o.submission_id", "o.item_index", "o.outcome", "o.reason", "n.book_id"))
 
 
 def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -120,26 +104,23 @@ def ingest_review_submissions(spark: SparkSession, root: str, store: str | None
     """The whole review-ingest job: stamp and append accepted reviews to
     the reviews table, quarantine the rest. Appends skip review ids
     already stored, so a rerun appends nothing."""
-    out = output_store(spark, "ingest_review_submissions", store)
-    t = load(spark, root, "review_submissions", "books") | {"reviews": current(spark, root, out, "reviews")}
-    rows = io.materialise(review_ingest_rows(ingest.ingest_reviews(t["review_submissions"], t["books"]),
-                                             t["review_submissions"], t["reviews"]), out, "review_outcomes")
+    tables = opened(spark, root, "ingest_review_submissions", store)
+    submissions, reviews = io.read_table(spark, root, "review_submissions"), tables.read("reviews")
+    rows = io.materialise(review_ingest_rows(ingest.ingest_reviews(submissions, tables.read("books")), submissions, reviews),
+                          tables.path, "review_outcomes")
+    io.write_table(rows.filter(F.col("reject_reason").isNotNull()), tables.path, "review_quarantine")
     accepted = rows.filter(F.col("reject_reason").isNull()).select(*SCHEMAS["reviews"].names)
-    append_to(spark, accepted.join(t["reviews"].select("review_id"), "review_id", "left_anti"), root, out, "reviews")
-    io.write_table(rows.filter(F.col("reject_reason").isNotNull()), out, "review_quarantine")
+    tables.commit(added={"reviews": accepted.join(reviews.select("review_id"), "review_id", "left_anti")})
     return rows.select("submission_id", "review_id", "book_id", "created_at", "reject_reason")
 
 
-def append_new_reviews(spark: SparkSession, rows: DataFrame, store: str) -> None:
-    accepted = rows.filter(F.col("reject_reason").isNull()).select(*SCHEMAS["reviews"].names)
-    if io.table_exists(spark, store, "reviews"):
-        stored = io.read_table(spark, store, "reviews").select("review_id")
-        accepted = accepted.join(stored, "review_id", "left_anti")
-    io.append_rows(spark, accepted.cache(), store, "reviews")
-
-
 def operation_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The operation log built from the call records, appended to a log table."""
     out = output_store(spark, "operation_log", store)
     entries = oplog.operation_log(io.read_table(spark, root, "api_calls"))
     return io.append_rows(spark, entries, out, "op_logs")
+
+
+def call_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Calls, failures and durations of each service function per day."""
+    return oplog.call_latency_report(oplog.operation_log(io.read_table(spark, root, "api_calls")))

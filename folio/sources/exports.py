@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.functions.dates import utc_day
 from folio.functions.text import is_hex24
 from folio.sources.payloads import kind, parse_json
 
@@ -54,7 +55,10 @@ def imported_reviews(parsed: DataFrame) -> DataFrame:
 
 
 def review_records(reviews: DataFrame) -> DataFrame:
-    """Reviews in the form that the review listing serves, with times as text."""
-    time = F.date_format("created_at", "EEE, dd MMM yyyy HH:mm:ss")
+    """Reviews in the form that the review listing serves, with times as text in
+    UTC, whatever the session's time zone."""
+    second = F.pmod(F.unix_seconds("created_at"), F.lit(86400))
+    time = F.format_string("%s %02d:%02d:%02d", F.date_format(utc_day("created_at"), "EEE, dd MMM yyyy"),
+                           F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
     return reviews.select(F.col("review_id").alias("_id"), "book_id", "reviewer", "text", "rating",
                           F.concat(time, F.lit(" GMT")).alias("created_at"))

@@ -8,7 +8,9 @@ no type is ever inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,19 +64,17 @@ def scan_table(spark: SparkSession, root: str, name: str, ordered: bool = True)
     return df.orderBy(F.col(KEYS[name]).asc_nulls_first()) if ordered else df
 
 
-def table_census(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
-    """``table_name, row_count`` for every stored table, by name.
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, row_count`` of each table, by name. Parquet footers answer
+    each count, so no data pages are read."""
+    parts = [table.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").cast("long").alias("row_count"))
+             for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, parts).orderBy("table_name")
 
-    Each count is answered from Parquet footers, so no data pages are read.
-    """
-    names = sorted(names or [n for n in ALL_TABLES if table_exists(spark, root, n)])
-    parts = [read_table(spark, root, n).groupBy().count()
-             .select(F.lit(n).alias("table_name"), F.col("count").cast("long").alias("row_count"))
-             for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("table_name")
+
+def table_census(spark: SparkSession, root: str) -> DataFrame:
+    """``table_name, row_count`` for every stored table, by name."""
+    return row_counts({name: read_table(spark, root, name) for name in ALL_TABLES if table_exists(spark, root, name)})
 
 
 def read_review_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -82,23 +82,24 @@ def read_review_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reviews").dropDuplicates(["review_id"])
 
 
-def append_rows(spark: SparkSession, rows: DataFrame, root: str, name: str, folder: str | None = None) -> DataFrame:
-    """Append rows to a table by column name, creating it if absent.
-
-    Columns the rows lack are NULL; columns the table lacks are an error.
-    ``folder`` names another folder under ``root`` for rows of this table's
-    form. Returns the table after the append.
-    """
+def aligned(rows: DataFrame, name: str) -> DataFrame:
+    """Rows in the form of a table, matched by column name. Columns the rows
+    lack are NULL; columns the table lacks are an error."""
     schema = SCHEMAS[name]
     extra = set(rows.columns) - set(schema.names)
     if extra:
         raise ValueError(f"columns not in {name}: {sorted(extra)}")
-    aligned = rows.select([
+    return rows.select([
         (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields])
-    path = table_path(root, folder or name)
-    aligned.write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+
+
+def append_rows(spark: SparkSession, rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Append rows to a table by column name, creating it if absent. Returns
+    the table after the append."""
+    path = table_path(root, name)
+    aligned(rows, name).write.mode("append").parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def evolve_schema(spark: SparkSession, path: str,
@@ -134,6 +135,30 @@ def clustered_write(df: DataFrame, path: str, keys: list, partitions: int | None
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_BITS = 4  # of each key in the interleaved order: 16 ranges a key
+
+
+def interleaved_write(df: DataFrame, path: str, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Write ``df`` so that lookups by any one of some numeric ``keys`` can skip
+    files.
+
+    Each key's values are cut into ranges of about equal size, and the bits of the
+    range numbers are interleaved (a Z-order), so a file holds rows that are near
+    each other in all keys. NULLs lie below all values. A sorted layout serves
+    its leading key better, but no other key at all.
+    """
+    limits = df.approxQuantile(keys, [i / (1 << _BITS) for i in range(1, 1 << _BITS)], 0.01)
+    number = [sum((F.coalesce(F.col(key) > limit, F.lit(False)).cast("int") for limit in set(found)), F.lit(0))
+              for key, found in zip(keys, limits)]
+    place = reduce(Column.bitwiseOR, [
+        F.shiftleft(F.shiftright(each, bit).bitwiseAND(F.lit(1)), bit * len(keys) + at)
+        for at, each in enumerate(number) for bit in range(_BITS)])
+    laid = df.withColumn("_place", place)
+    laid = laid.repartitionByRange(partitions, "_place", *keys) if partitions else laid.repartitionByRange("_place", *keys)
+    laid.sortWithinPartitions("_place", *keys).drop("_place").write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Reference SQL (DuckDB) for the dumps and counts.
 SCAN_LOANS_SQL = "SELECT * FROM loans ORDER BY loan_id"
 

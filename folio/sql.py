@@ -6,7 +6,7 @@ names and must return the same rows as the folio job of the same name.
 
 from __future__ import annotations
 
-from folio.operators import catalog, generate, integrity, lending, reports, resolve, reviews
+from folio.operators import catalog, generate, integrity, lending, resolve, reviews
 from folio.sources import tables
 
 
@@ -18,11 +18,6 @@ def oracle_queries() -> dict[str, str]:
         "scan_table": tables.SCAN_LOANS_SQL,
         "table_census": tables.TABLE_CENSUS_SQL,
         "read_review_documents": tables.READ_REVIEW_DOCUMENTS_SQL,
-        "books_per_category": reports.BOOKS_PER_CATEGORY_SQL,
-        "active_loans": reports.ACTIVE_LOANS_SQL,
-        "frequent_borrowers": reports.FREQUENT_BORROWERS_SQL,
-        "unpaid_fines_by_student": reports.UNPAID_FINES_BY_STUDENT_SQL,
-        "librarian_productivity": reports.LIBRARIAN_PRODUCTIVITY_SQL,
         "first_unpaid_fine": lending.FIRST_UNPAID_FINE_SQL,
         "first_active_loan": lending.FIRST_ACTIVE_LOAN_SQL,
         "pay_fines": lending.PAY_FINES_ISSUED_BEFORE_2025_SQL,

@@ -32,3 +32,17 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture
+def library(spark, tmp_path):
+    """A function that writes the given rows as tables, and all other tables
+    empty, and returns their folder."""
+    from folio.sources.schemas import ALL_TABLES, SCHEMAS
+
+    def write(**rows):
+        for name in ALL_TABLES:
+            spark.createDataFrame(rows.get(name, []), SCHEMAS[name]).write.parquet(f"{tmp_path}/in/{name}.parquet")
+        return f"{tmp_path}/in"
+
+    return write

@@ -5,11 +5,13 @@ import json
 from decimal import Decimal
 
 from folio.operators import ingest, integrity, reports, reviews
-from folio.plans import catalogue, circulation, common
+from folio.plans import catalogue, circulation
 from folio.plans import ingest as jobs
 from folio.sources import exports
 from folio.sources.payloads import parse_payloads
 from folio.sources.schemas import SCHEMAS
+from folio.sources.store import Store
+from folio.sources.tables import table_path
 
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -42,7 +44,7 @@ def test_review_ingest_twice_appends_once(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
     for _ in range(3):
         jobs.ingest_review_submissions(spark, root, out)
-        assert common.current(spark, root, out, "reviews").count() == 3
+        assert Store(spark, root, out).read("reviews").count() == 3
     assert spark.read.parquet(f"{root}/reviews.parquet").count() == 1
 
 
@@ -51,7 +53,7 @@ def test_append_jobs_share_a_store(spark, sf0001, tmp_path):
     before = spark.read.parquet(f"{sf0001}/fines.parquet").count()
     overdue = circulation.assess_overdue_fines(spark, sf0001, out).count()
     late = circulation.assess_late_return_fines(spark, sf0001, out).count()
-    fines = common.current(spark, sf0001, out, "fines")
+    fines = Store(spark, sf0001, out).read("fines")
     assert fines.count() == before + overdue + late
     assert fines.select("fine_id").distinct().count() == spark.read.parquet(f"{sf0001}/fines.parquet").select(
         "fine_id").distinct().count() + overdue + late
@@ -148,7 +150,7 @@ def test_every_lookup_has_a_whole_response(spark, tmp_path):
     assert [(answers[i].status, answers[i].response_id, answers[i]["items"]) for i in range(len(asked))] == [
         (200, 0, 3), (200, 0, 3), (200, 2, 2), (200, 2, 2), (200, 4, 0), (200, 5, 0), (200, 6, 1), (500, 7, 1),
         (400, 8, 1), (200, 9, 1), (200, 10, 1)]
-    stored = spark.read.parquet(common.table_path(out, "lookup_responses")).orderBy("response_id", "position").collect()
+    stored = spark.read.parquet(table_path(out, "lookup_responses")).orderBy("response_id", "position").collect()
     titles = lambda key: [json.loads(r.payload)["title"] for r in stored if r.response_id == key]
     assert titles(0) == ["Atlas", "Low tide", "Tides"] and titles(2) == ["Low tide", "Tides"]
 
