@@ -129,6 +129,8 @@ def test_layouts_let_lookups_skip_files(spark, tmp_path):
         back = write(frame, str(tmp_path / name), keys, 64)
         assert sorted(back.collect()) == sorted(frame.collect())
         spans = back.groupBy(F.input_file_name()).agg(*[f(key) for key in keys for f in (F.min, F.max)]).collect()
-        skipped[name] = [sum(not span[2 * i + 1] <= 2000 <= span[2 * i + 2] for span in spans) / len(spans) for i in range(3)]
+        wanted = range(100, 4000, 100)
+        skipped[name] = [sum(not span[2 * i + 1] <= value <= span[2 * i + 2] for span in spans for value in wanted)
+                         / len(spans) / len(wanted) for i in range(3)]
     assert skipped["sorted"][0] > 0.9 and max(skipped["sorted"][1:]) < 0.1
     assert min(skipped["interleaved"]) > 0.5
