@@ -9,11 +9,9 @@ next:
 3. normalised: after lower-casing and dropping all but a-z and 0-9, the
    title contains the probe, lowest id.
 
-Tiers 2 and 3 use the n-gram candidate join, so their cost follows the
-candidate count instead of probes x books. Probes that would match most
-books (one or two characters, or only wildcards) skip the pairs: their best
-match comes from small per-n-gram and per-length minimum tables. Probes are
-de-duplicated first.
+Tiers 2 and 3 look for the best match among the books that hold the probe's
+rarest n-gram, and read long lists of such books only until the first match, so
+their cost doesn't follow probes x books. Probes are de-duplicated first.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 
 from folio.session import shared_dir
 from folio.functions.text import contains_pattern, fold, like, normalize_alnum, sql_fold, sql_strip, strip
-from folio.operators.textjoin import best_simple_matches, candidate_pairs
+from folio.operators.textjoin import best_matches
 
 
 def title_probes(lookups: DataFrame) -> DataFrame:
@@ -47,32 +45,23 @@ def resolve_title_exact(probes: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def resolve_title_substring(probes: DataFrame, books: DataFrame) -> DataFrame:
-    """``probe, book_id``: first book by (fold(title), id) matching '%probe%'."""
-    p = _with_pid(probes).withColumn("term", fold("probe"))
+    """``probe, book_id``: first book by (fold(title), id) matching '%probe%'.
+    A '%' at either end of the probe changes nothing, so it is left out."""
+    p = _with_pid(probes).withColumn("term", F.btrim(fold("probe"), F.lit("%")))
     texts = books.select("book_id", fold(F.coalesce("title", F.lit(""))).alias("ftitle"))
-    pairs = candidate_pairs(p.select("pid", "term"), "pid", "term", texts, "book_id", ["ftitle"], simple=False)
-    hits = (pairs.join(p, "pid").join(texts, "book_id")
-            .filter(like(F.col("ftitle"), contains_pattern(F.col("term"))))
-            .groupBy("pid").agg(F.min_by("book_id", F.struct("ftitle", "book_id")).alias("book_id")))
-    simple = best_simple_matches(p.select("pid", "term"), "pid", "term", texts, "book_id", "ftitle",
-                                 F.col("ftitle"))
-    return p.join(hits.unionByName(simple), "pid", "left").select("probe", "book_id")
+    found = best_matches(p.select("pid", "term"), "pid", "term", texts, "book_id", "ftitle", F.col("ftitle"),
+                         lambda text, term: like(text, contains_pattern(term)))
+    return p.join(found, "pid", "left").select("probe", "book_id")
 
 
 def resolve_title_normalized(probes: DataFrame, books: DataFrame) -> DataFrame:
     """``probe, book_id``: lowest id whose normalised title contains the
     normalised probe; NULL when the normalised probe is empty."""
     p = _with_pid(probes).withColumn("term", normalize_alnum("probe"))
-    usable = p.filter(F.col("term") != "")
     texts = books.select("book_id", normalize_alnum("title").alias("ntitle"))
-    pairs = candidate_pairs(usable.select("pid", "term"), "pid", "term", texts, "book_id", ["ntitle"],
-                            wildcards=False, simple=False)
-    hits = (pairs.join(usable, "pid").join(texts, "book_id")
-            .filter(F.col("ntitle").contains(F.col("term")))
-            .groupBy("pid").agg(F.min("book_id").alias("book_id")))
-    simple = best_simple_matches(usable.select("pid", "term"), "pid", "term", texts, "book_id", "ntitle",
-                                 F.lit(0), wildcards=False)
-    return p.join(hits.unionByName(simple), "pid", "left").select("probe", "book_id")
+    found = best_matches(p.filter(F.col("term") != "").select("pid", "term"), "pid", "term", texts, "book_id", "ntitle",
+                         F.lit(0), lambda text, term: text.contains(term), wildcards=False)
+    return p.join(found, "pid", "left").select("probe", "book_id")
 
 
 def resolve_titles(probes: DataFrame, books: DataFrame) -> DataFrame:

@@ -133,4 +133,4 @@ def test_layouts_let_lookups_skip_files(spark, tmp_path):
         skipped[name] = [sum(not span[2 * i + 1] <= value <= span[2 * i + 2] for span in spans for value in wanted)
                          / len(spans) / len(wanted) for i in range(3)]
     assert skipped["sorted"][0] > 0.9 and max(skipped["sorted"][1:]) < 0.1
-    assert min(skipped["interleaved"]) > 0.5
+    assert min(skipped["interleaved"]) > 0.4

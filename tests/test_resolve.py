@@ -1,6 +1,9 @@
+import random
 import re
 
-from folio.operators import resolve
+import pytest
+
+from folio.operators import resolve, textjoin
 from folio.sources.schemas import SCHEMAS
 from folio.sources.tables import read_table
 
@@ -96,3 +99,22 @@ def test_book_ref_prefers_explicit_id(spark):
                                  "lookup_id long, book_id string, title string")
     got = {r.lookup_id: (r.book_ref, r.source) for r in resolve.resolve_book_ref(reqs, books).collect()}
     assert got == {1: ("00x", "id"), 2: ("4", "title"), 3: (None, "none"), 4: (None, "title")}
+
+
+@pytest.mark.parametrize("common", [10_000, 3, 1])
+def test_each_tier_equals_a_scan_of_all_titles(spark, monkeypatch, common):
+    monkeypatch.setattr(textjoin, "COMMON", common)
+    rng = random.Random(8)
+    words = ["the", "The", "theory", "of", "a", "tides", "Tide-s", "x_y", "100%", "é", "Vol. 2", "atlas"]
+    titles = [(i, " ".join(rng.choices(words, k=rng.randrange(6)))) for i in range(150)] + [(150, None)]
+    probes = ["the", "a%", "%the%", "the theory", "theory%atlas", "o_ ", "t%s", "%", "_" * 12, "%_%", "of the", "tides", "th",
+              "thetheory", "x_y", "no such title", "vol 2", "2 a", "atlas atlas", "e%%e", "!?", "%é"]
+    books = spark.createDataFrame([(i, t, None, None, None, None) for i, t in titles], SCHEMAS["books"])
+    plain = lambda text: re.sub("[^a-z0-9]", "", (text or "").lower())
+    for resolver, order, fits in (
+            (resolve.resolve_title_substring, lambda b, t: (_fold(t or ""), b), lambda p, t: _like(_fold(p)).fullmatch(_fold(t or ""))),
+            (resolve.resolve_title_normalized, lambda b, t: b, lambda p, t: plain(p) and plain(p) in plain(t))):
+        found = {r.probe: r.book_id for r in resolver(_probes(spark, probes), books).collect()}
+        for probe in probes:
+            hits = sorted((order(b, t), b) for b, t in titles if fits(probe, t))
+            assert found[probe] == (hits[0][1] if hits else None), (resolver.__name__, probe)
