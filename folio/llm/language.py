@@ -104,7 +104,8 @@ def log_scores(model: LanguageModel, texts: list[str]) -> np.ndarray:
         for low in range(0, len(codes), _BLOCK):  # one very long text is summed in blocks
             for n in LENGTHS:
                 block = _grams(codes[low:low + _BLOCK + n - 1], n)
-                block[codes[low + n - 1:low + n - 1 + len(block)] == 0] = BUCKETS
+                for place in range(n):  # n-grams that reach into the gap between two texts belong to neither
+                    block[codes[low + place:low + place + len(block)] == 0] = BUCKETS
                 first = int(np.searchsorted(starts, low, "right")) - 1
                 last = int(np.searchsorted(starts, low + len(block)))
                 edges = np.maximum(starts[first:last] - low, 0)

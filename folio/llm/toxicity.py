@@ -26,7 +26,7 @@ _TYPED_FOR = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 #: Cyrillic and Greek letters that look like Latin ones.
 _LOOKS_LIKE = dict(zip("авеікмнорстухѕјԁαβεικνορτυχ", "abeikmhopctyxsjdabeikvoptux"))
 
-#: Harmless phrases that contain an insult.
+#: Harmless phrases that contain an insult, as whole words in singular or plural.
 EXCEPTIONS = ("trash can", "trash bin", "class clown", "circus clown", "rodeo clown", "clown fish", "pond scum",
               "soap scum")
 
@@ -67,7 +67,8 @@ class Lexicon:
         for entry, weight in self.weights.items():
             found.add_word(" " + entry, (len(entry), weight))
         for phrase in self.exceptions:
-            found.add_word(" " + phrase, (len(phrase), 0.0))
+            for words in (phrase, phrase + "s"):
+                found.add_word(" " + words, (len(words), 0.0))
         found.make_automaton()
         return found
 
@@ -82,7 +83,7 @@ def weight_per_word(automaton: ahocorasick.Automaton, folded: str) -> float:
     for end, (size, weight) in automaton.iter(folded):
         if weight:
             found[end - size] = min(found.get(end - size, weight), weight)
-        else:
+        elif folded[end + 1:end + 2] in ("", " "):
             excepted.append((end - size, end))
     for start, end in excepted:
         for at in [at for at in found if start <= at < end]:
@@ -111,7 +112,7 @@ def learn(labelled: DataFrame, max_entries: int = 2000, evidence: float = 28.0)
     the many rare words of a corpus stay out. Its weight is the log of how much
     more often it is used in toxic texts, where a single text counts for at most
     MOST_USES, times the share of toxic texts among those that use it. Equal
-    texts count once. With no toxic rows the lexicon is empty and every
+    texts count once, as toxic if one of them is. With no toxic rows the lexicon is empty and every
     score is near 0.
     """
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,7 +128,7 @@ def learn(labelled: DataFrame, max_entries: int = 2000, evidence: float = 28.0)
             yield pd.DataFrame({"term": part} | {name: [counts[term] for term in part] for name, counts in zip(
                 ("clean", "toxic", "clean_uses", "toxic_uses"), texts + uses)})
 
-    labelled = labelled.dropDuplicates(["text"]).persist()
+    labelled = labelled.groupBy("text").agg(F.max("label").alias("label")).persist()
     try:
         counts = (labelled.mapInPandas(count, "term string, clean long, toxic long, clean_uses long, toxic_uses long")
                   .groupBy("term").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "clean_uses", "toxic_uses")))

@@ -9,7 +9,6 @@ the conversion it was made with.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import re
@@ -21,7 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 _END = b"\r\n\r\n"
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.I | re.S)
+_HIDDEN = re.compile(r"<(!--|(?:script|style|noscript|template|head)\b)", re.I)
+_CLOSES = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "head")}
+_CLOSES["!--"] = re.compile("-->")
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|blockquote|pre|title|hr|dd|dt)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
@@ -58,21 +59,75 @@ def record(kind: str, fields: dict[str, str], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + _END + block + _END
 
 
+def _shown(page: str) -> str:
+    """The page without comments, scripts and other parts that aren't shown.
+    One that is never closed hides nothing. Each kind of end is looked for in
+    vain only once, so the time doesn't grow faster than the page."""
+    shown, at, endless = [], 0, set()
+    for start in iter(lambda: _HIDDEN.search(page, at), None):
+        name = start[1].lower()
+        end = None if name in endless else _CLOSES[name].search(page, start.end())
+        if end:
+            shown += [page[at:start.start()], " "]
+            at = end.end()
+        else:
+            endless.add(name)
+            shown.append(page[at:start.end()])
+            at = start.end()
+    return "".join([*shown, page[at:]])
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line for each block element."""
-    page = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    page = _shown(page)
+    last = page.rfind(">") + 1  # no tag ends beyond it
+    page = _TAG.sub("", _BREAK.sub("\n", page[:last])) + page[last:]
     lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks put together, or as it is if it isn't in chunks."""
+    parts, at = [], 0
+    while True:
+        end = body.find(b"\r\n", at)
+        size = body[at:end].partition(b";")[0].strip() if end >= 0 else b""
+        if not re.fullmatch(b"[0-9a-fA-F]{1,15}", size):
+            return b"".join(parts) if parts else body
+        if not int(size, 16):
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + int(size, 16)])
+        at = end + 4 + int(size, 16)
+
+
+def _inflated(body: bytes, coding: str) -> bytes:
+    """A compressed body unpacked as far as it is whole. Archives often keep the
+    header of a body that they have unpacked already; that is left as it is."""
+    if coding != "deflate" and not body.startswith(b"\x1f\x8b"):
+        return body
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        unpacked, parts = zlib.decompressobj(window), []
+        try:
+            for at in range(0, len(body), 1 << 16):
+                parts.append(unpacked.decompress(body[at:at + (1 << 16)]))
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
 def _body(headers: dict[str, str], body: bytes) -> str:
-    """Decoded body; one that can't be unpacked or has an unknown character set
-    is read as it is, as UTF-8."""
-    try:
-        if headers.get("content-encoding", "").lower() == "gzip":
-            body = gzip.decompress(body)
-    except (OSError, EOFError, zlib.error):
-        pass
+    """Decoded body. Chunks, gzip and deflate are undone; a body in any other
+    encoding has no readable text and gives an empty one. An unknown character
+    set is read as UTF-8."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    for coding in reversed(headers.get("content-encoding", "").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body, coding.strip())
+        elif coding.strip() not in ("", "identity"):
+            return ""
     named = _CHARSET.search(headers.get("content-type", "")) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
         return body.decode(named[1] if named else "utf-8", "replace")
@@ -98,6 +153,7 @@ def derive(data: bytes | None) -> list[tuple]:
         "WARC-Record-ID": made[name], "WARC-Date": date, "WARC-Target-URI": uri, "WARC-Refers-To": source,
         "WARC-Refers-To-Target-URI": uri, "WARC-Refers-To-Date": date, "Content-Type": content}
     notes = [f"source-status: {status}", f"source-payload-digest: {source_digest}",
+             *(f"source-block-digest: {fields[name]}" for name in ("warc-block-digest",) if name in fields),
              *(f"source-header: {line}" for line in lines if line)]
     blocks = {
         "metadata": record("metadata", kind_of("metadata", "application/warc-fields")

@@ -1,8 +1,11 @@
 """The corpus operators against brute force, round trips and held-out rows.
 All texts are made up for these tests."""
 
+import gzip
 import os
 import random
+import time
+import zlib
 
 import numpy as np
 import pytest
@@ -110,6 +113,19 @@ def test_language_of_held_out_texts(spark):
     assert (scores[:2] > 0.9).all() and (scores[2:5] == 0).all()
 
 
+def test_language_scores_do_not_depend_on_other_texts(monkeypatch):
+    rng = np.random.default_rng(4)
+    model = language.LanguageModel(["aa", "bb"], np.log([0.3, 0.7]), np.hstack(
+        [rng.normal(-9, 2, (2, language.BUCKETS)), np.zeros((2, 1))]).astype(np.float32))
+    texts = ["a", "été", "b c", prose(50), "Zug!", "x" * 700, prose(3)]
+    plain = [model.prior + model.chances[:, :-1].astype(float) @ language.count_grams(text) for text in texts]
+    for block in (1 << 18, 64):
+        monkeypatch.setattr(language, "_BLOCK", block)
+        together = language.log_scores(model, texts)
+        assert np.allclose(together, plain, rtol=1e-5)
+        assert np.allclose(together[::-1], language.log_scores(model, texts[::-1]), rtol=1e-6)
+
+
 def test_toxicity_of_folded_words(spark):
     # "zorgle" is an invented insult
     rows = [(i, prose(40) + (" you zorgle and zorgles" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(120)]
@@ -125,6 +141,8 @@ def test_exception_phrases_do_not_count():
     assert toxicity.weight_per_word(automaton, toxicity.fold("empty the trash can")) == 0
     assert toxicity.weight_per_word(automaton, toxicity.fold("utter trash, can you?")) == 1.25
     assert toxicity.weight_per_word(automaton, toxicity.fold("utter trash")) == 2.5
+    assert toxicity.weight_per_word(automaton, toxicity.fold("two trash cans")) == 0
+    assert toxicity.weight_per_word(automaton, toxicity.fold("you are trash cannot you see")) == 5 / 6
 
 
 def test_quality_network_learns_and_covers_long_texts():
@@ -224,3 +242,32 @@ def test_derived_records_refer_to_their_source(spark):
     fields, block = warc.split_record(bytes(rows["metadata"]["record"]))
     assert fields["warc-concurrent-to"] == rows["conversion"]["record_id"] and b"source-header: X-From: test" in block
     assert warc.digest(page) in block.decode() and fields["warc-block-digest"] == warc.digest(block)
+
+
+def _converted(headers, body):
+    """Plain text made from a response with these HTTP headers and this body."""
+    http = b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n\r\n" + body
+    rows = warc.derive(warc.record("response", {"WARC-Record-ID": "<urn:uuid:1>"}, http))
+    return warc.split_record(rows[1][-1])[1].decode()
+
+
+def test_encoded_bodies_are_read():
+    page = "<p>Tide tables</p>".encode() * 40
+    text = "\n".join(["Tide tables"] * 40)
+    raw = zlib.compressobj(wbits=-15)
+    packed = {b"gzip": gzip.compress(page), b"x-gzip": page, b"deflate": zlib.compress(page), b"Deflate ": raw.compress(page) + raw.flush()}
+    chunked = lambda data: b"".join(b"%x;note=1\r\n%s\r\n" % (len(data[i:i + 50]), data[i:i + 50]) for i in range(0, len(data), 50)) + b"0\r\n\r\n"
+    for coding, data in packed.items():
+        assert _converted(b"Content-Encoding: " + coding, data) == text
+        assert _converted(b"Transfer-Encoding: chunked\r\nContent-Encoding: " + coding, chunked(data)) == text
+    assert _converted(b"Transfer-Encoding: chunked", page) == text
+    assert _converted(b"Content-Encoding: br", b"\x01\x02 packed") == ""
+    assert text.startswith(_converted(b"Content-Encoding: gzip", gzip.compress(page)[:-12])[:11])
+
+
+def test_pages_of_unclosed_tags_take_linear_time():
+    assert warc.plain_text("<!-- a --> b <SCRIPT>c</script > d <style>e") == "b d e"
+    began = time.monotonic()
+    for opening in ("<!--", "<script>", "<a ", "<p ", "<head><!--<style>", "</script "):
+        warc.plain_text(opening * (5_000_000 // len(opening)))
+    assert time.monotonic() - began < 60
