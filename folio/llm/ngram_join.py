@@ -31,6 +31,7 @@ RECALL = 0.999
 BAND_ROWS = 6
 #: n-grams that one comparing task holds, about.
 TASK_GRAMS = 300_000
+COMMON_CLASSES = 1000
 
 
 def band_count(threshold: float, recall: float, rows: int) -> int:
@@ -178,11 +179,17 @@ def similar_texts(docs: DataFrame, words: int = WORDS, threshold: float = THRESH
              .applyInPandas(_compare(threshold), "a long, b long, links long").checkpoint())
     links = found.groupBy(F.col("a").alias("_first")).agg(F.sum("links").alias("_links"))
     joined = connected(found).select(F.col("node").alias("_first"), "component")
-    members = (signed.select("doc_id", "words_key")
-               .join(classes.select("words_key", F.col("doc_id").alias("_first"), "copies"), "words_key")
-               .join(links, "_first", "left").join(joined, "_first", "left")
-               .select("doc_id", F.coalesce("component", "_first").alias("class_id"),
-                       (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    judged = (classes.select("words_key", F.col("doc_id").alias("_first"), "copies")
+              .join(links, "_first", "left").join(joined, "_first", "left")
+              .select("words_key", "copies", F.coalesce("component", "_first").alias("class_id"),
+                      (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    # At most COMMON_CLASSES classes hold more than this share of the texts. Sent to
+    # every task, they spare a much-copied text from being one key of the join.
+    much = F.col("copies") > signed.count() // COMMON_CLASSES
+    common, texts = F.broadcast(judged.filter(much)), signed.select("doc_id", "words_key")
+    members = (texts.join(common, "words_key")
+               .unionByName(texts.join(common, "words_key", "left_anti").join(judged.filter(~much), "words_key"))
+               .select("doc_id", "class_id", "links"))
     return (docs.select("doc_id").join(members, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("links", F.lit(0)).cast("long").alias("links")))
