@@ -242,13 +242,14 @@ def repair(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The repaired turns have conv_id, position (rising, with gaps), role and text.
     """
-    turns = _placed_turns(conversations)
+    shared_dir(conversations.sparkSession)
+    turns = _placed_turns(conversations).checkpoint()
     size = lambda fault: F.sum(F.when(F.col("_fault") == fault, F.col("_copies")).otherwise(0))
     blocks = (turns.groupBy("conv_id", F.floor((F.col("_place") - 1) / BLOCK).cast("int").alias("_block"))
               .agg(_in_order("_place", "_code", "_initial", "_copies").alias("_rows"))
               .select("conv_id", "_block", _joined("_rows", "_code").alias("_codes"),
                       _joined("_rows", "_initial").alias("_initials"),
-                      F.transform("_rows", lambda row: row["_copies"]).alias("_copies")))
+                      F.transform("_rows", lambda row: row["_copies"]).alias("_copies")).checkpoint())
     links = F.pandas_udf(_block_links, "array<int>")
     borders = F.pandas_udf(_borders, "cost long, ends array<array<int>>")
     # The initials at both ends of each block, so that neighbours across a border stand together.
@@ -261,7 +262,6 @@ def repair(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
                       (F.col("_legal") + legal(_joined("_blocks", "_edges"))).alias("_legal")))
     plans = F.pandas_udf(_block_plans, "array<struct<initials: string, audit: string, state: int>>")
     chosen = F.pandas_udf(_chosen, "array<struct<initials: string, audit: string, state: int>>")
-    shared_dir(conversations.sparkSession)
     priced = priced.checkpoint()
     ends = priced.select("conv_id", F.posexplode("_priced.ends").alias("_block", "_ends"))
     edited = (blocks.join(ends, ["conv_id", "_block"])
