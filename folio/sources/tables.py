@@ -28,6 +28,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def batch_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the ``batch_id=`` folders that a streaming job has finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    return [int(name.removeprefix("batch_id=")) for name in names
+            if name.startswith("batch_id=") and _exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return _exists(spark, table_path(root, name))
 

@@ -3,12 +3,11 @@
 Each job reads its feed as a file stream with the declared schema, keeps its
 progress in a checkpoint folder and writes to sinks that survive restarts:
 
-* the operation log uses the exactly-once file sink;
-* review and book ingest and the checkout guard use ``foreachBatch`` with
-  outputs keyed by batch id, so a replayed batch overwrites its own output
-  instead of adding to it;
-* rating totals are a streaming aggregation in update mode, written per
-  batch and read back as the latest row per book.
+* all jobs use ``foreachBatch`` with outputs keyed by batch id, so a replayed
+  batch overwrites its own output instead of adding to it;
+* redelivered rows are known from the output of earlier batches, and tables
+  that batches change are kept as changes and an occasional whole copy, so
+  neither memory nor a batch's writes grow with the stream's age.
 
 ``run`` drives a query with an ``availableNow`` trigger: everything present
 in the source is processed, in as many micro-batches as
@@ -18,6 +17,8 @@ with the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,23 +71,44 @@ def _paths(spark: SparkSession, job: str, store: str | None) -> tuple[str, str]:
 
 # ------------------------------------------------------------ operation log
 
+def _batch_dir(base: str, batch_id: int) -> str:
+    return f"{base}/batch_id={batch_id}"
+
+
+def _fresh(batch: DataFrame, key: str, batch_id: int, *folders: str) -> DataFrame:
+    """Rows of a micro-batch, each key once, that no earlier one has written to
+    ``folders``. Keys rise with time, so only files that reach up to the batch's
+    own keys are read, and nothing is kept for keys gone by."""
+    spark = batch.sparkSession
+    once = batch.dropDuplicates([key])
+    oldest = batch.agg(F.min(key)).first()[0]
+    schema = T.StructType([batch.schema[key], T.StructField("batch_id", T.LongType())])
+    for folder in folders:
+        if io._exists(spark, folder):
+            seen = spark.read.schema(schema).parquet(folder).filter(
+                (F.col("batch_id") < batch_id) & (F.col(key) >= F.lit(oldest))).select(key)
+            once = once.join(seen, key, "left_anti")
+    return once
+
+
 def stream_operation_log(spark: SparkSession, root: str, store: str | None = None, source: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the operation log current as call records arrive; a redelivered
-    call id is dropped by the streaming de-duplication state."""
+    call that the log already has adds nothing."""
     out, ckpt = _paths(spark, "stream_operation_log", store)
     calls = feed(spark, source or io.table_path(root, "api_calls"), "api_calls", max_files_per_trigger)
-    entries = oplog.log_entries(calls.dropDuplicates(["call_id"]))
-    run(entries.writeStream.format("parquet").option("path", f"{out}/op_logs")
-        .option("checkpointLocation", f"{ckpt}/op_logs").outputMode("append"))
-    return spark.read.schema(SCHEMAS["op_logs"]).parquet(f"{out}/op_logs")
+    log = f"{out}/op_logs"
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        oplog.log_entries(_fresh(batch, "call_id", batch_id, log)).write.mode("overwrite").parquet(_batch_dir(log, batch_id))
 
-# ----------------------------------------------------------- review ingest
+    run(calls.writeStream.foreachBatch(each).option("checkpointLocation", f"{ckpt}/op_logs"))
+    if not io._exists(spark, log):
+        return spark.createDataFrame([], SCHEMAS["op_logs"])
+    return spark.read.schema(SCHEMAS["op_logs"]).parquet(log).select(*SCHEMAS["op_logs"].names)
 
-def _batch_dir(base: str, batch_id: int) -> str:
-    return f"{base}/batch_id={batch_id}"
 
+# ----------------------------------------------------------- review ingest
 
 def stream_ingest_reviews(spark: SparkSession, root: str, store: str | None = None, source: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,7 +121,8 @@ def stream_ingest_reviews(spark: SparkSession, root: str, store: str | None = No
                 max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = review_ingest_rows(ingest.ingest_reviews(batch, books), batch, existing).cache()
+        fresh = _fresh(batch, "submission_id", batch_id, f"{out}/accepted", f"{out}/rejected")
+        rows = review_ingest_rows(ingest.ingest_reviews(fresh, books), fresh, existing).cache()
         rows.filter(F.col("reject_reason").isNull()).select(
             "submission_id", *SCHEMAS["reviews"].names).write.mode("overwrite").parquet(
             _batch_dir(f"{out}/accepted", batch_id))
@@ -107,8 +130,7 @@ def stream_ingest_reviews(spark: SparkSession, root: str, store: str | None = No
             _batch_dir(f"{out}/rejected", batch_id))
         rows.unpersist()
 
-    run(subs.dropDuplicates(["submission_id"]).writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{ckpt}/reviews"))
+    run(subs.writeStream.foreachBatch(each).option("checkpointLocation", f"{ckpt}/reviews"))
     cols = ["submission_id", "review_id", "book_id", "created_at", "reject_reason"]
     parts = []
     for sink in ("accepted", "rejected"):
@@ -126,6 +148,45 @@ def stream_ingest_reviews(spark: SparkSession, root: str, store: str | None = No
                          F.col("reject_reason").cast("string"))
 
 
+# ---------------------------------------------------- state between batches
+
+class BatchedState:
+    """A table that micro-batches change, kept as a whole copy and the changes of
+    the batches since. ``merge`` puts the rows of both together.
+
+    A batch writes its changes alone. Once these outgrow the last copy, a new
+    one is written, so all that is ever written stays in proportion to the
+    changes. A replayed batch sees what it saw the first time and overwrites its
+    own output. ``first`` is the table before any batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame],
+                 first: DataFrame | None = None):
+        self.spark, self.folder, self.schema, self.merge = spark, folder, schema, merge
+        self.first = spark.createDataFrame([], schema) if first is None else first
+
+    def _parts(self, batch_id: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The last copy before a batch, and the changes since."""
+        copies, changes = ([number for number in io.batch_numbers(self.spark, f"{self.folder}/{kind}")
+                            if batch_id is None or number < batch_id] for kind in ("whole", "changes"))
+        read = lambda kind, numbers: self.spark.read.schema(self.schema).parquet(
+            *[_batch_dir(f"{self.folder}/{kind}", number) for number in numbers])
+        since = [number for number in changes if number > max(copies, default=-1)]
+        return read("whole", [max(copies)]) if copies else self.first, read("changes", since) if since else None
+
+    def before(self, batch_id: int | None) -> DataFrame:
+        whole, changes = self._parts(batch_id)
+        return self.merge(whole if changes is None else whole.unionByName(changes))
+
+    def now(self) -> DataFrame:
+        return self.before(None)
+
+    def add(self, batch_id: int, changes: DataFrame) -> None:
+        changes.write.mode("overwrite").parquet(_batch_dir(f"{self.folder}/changes", batch_id))
+        whole, since = self._parts(batch_id + 1)
+        if since is not None and since.count() > whole.count():
+            self.before(batch_id + 1).write.mode("overwrite").parquet(_batch_dir(f"{self.folder}/whole", batch_id))
+
+
 # ----------------------------------------------------------- rating totals
 
 def rating_changes(spark: SparkSession, root: str, out: str) -> str:
@@ -153,25 +214,22 @@ def stream_rating_summary(spark: SparkSession, root: str, store: str | None = No
     adds = feed(spark, source or io.table_path(root, "reviews"), "reviews", max_files_per_trigger).select(
         "review_id", "book_id", "rating", F.lit(1).alias("sign"))
     removes = spark.readStream.schema(CHANGE_SCHEMA).parquet(dels)
-    changes = adds.unionByName(removes).dropDuplicates(["review_id", "sign"])
-    totals = changes.groupBy("book_id").agg(
-        F.sum(F.col("sign") * F.col("rating")).cast("long").alias("total"),
-        F.sum("sign").cast("long").alias("review_count"))
-    sink = f"{out}/rating_updates"
+    totals = BatchedState(spark, f"{out}/totals", "book_id string, total long, review_count long", lambda rows: rows.groupBy(
+        "book_id").agg(F.sum("total").alias("total"), F.sum("review_count").alias("review_count")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
-
-    run(totals.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", f"{ckpt}/ratings"))
-    return latest_ratings(spark, sink)
-
+        fresh = [_fresh(batch.filter(F.col("sign") == sign), "review_id", batch_id, f"{out}/{seen}")
+                 for sign, seen in ((1, "added"), (-1, "removed"))]
+        changes = fresh[0].unionByName(fresh[1]).cache()
+        totals.add(batch_id, changes.groupBy("book_id").agg(
+            F.sum(F.col("sign") * F.col("rating")).cast("long").alias("total"), F.sum("sign").cast("long").alias("review_count")))
+        for sign, seen in ((1, "added"), (-1, "removed")):
+            changes.filter(F.col("sign") == sign).select("review_id").sort("review_id").write.mode("overwrite").parquet(
+                _batch_dir(f"{out}/{seen}", batch_id))
+        changes.unpersist()
 
-def latest_ratings(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest emitted row of each book: its current total and count."""
-    updates = spark.read.parquet(sink)
-    latest = updates.groupBy("book_id").agg(F.max_by(F.struct("total", "review_count"), "batch_id").alias("s"))
-    return latest.select("book_id", rating_average(F.col("s.total"), F.col("s.review_count")).alias("avg_rating"),
-                         F.col("s.review_count").cast("long").alias("review_count"))
+    run(adds.unionByName(removes).writeStream.foreachBatch(each).option("checkpointLocation", f"{ckpt}/ratings"))
+    return totals.now().select("book_id", rating_average(F.col("total"), F.col("review_count")).alias("avg_rating"), "review_count")
 
 
 # ------------------------------------------------------------- book ingest
@@ -228,19 +286,13 @@ GUARD_OUTPUT = T.StructType([
     T.StructField("book_id", T.LongType()), T.StructField("accepted", T.BooleanType()),
     T.StructField("reject_reason", T.StringType())])
 #: ``opened_by`` is the checkout event that opened the loan, null for a stored loan.
-OPEN_LOANS = "book_id long, loan_id long, opened_by long"
+#: ``n`` is 1 for an open loan, and in changes 1 for opening and -1 for closing one.
+OPEN_LOANS = "book_id long, loan_id long, opened_by long, n long"
 
 
-def _open_before(spark: SparkSession, state: str, batch_id: int, stored_open: DataFrame) -> DataFrame:
-    """Open loans as the latest batch before ``batch_id`` left them; before
-    any batch, the stored open loans."""
-    ledger = f"{state}/ledger"
-    prior = None
-    if io._exists(spark, ledger):
-        prior = spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if prior is None:
-        return stored_open
-    return spark.read.schema(OPEN_LOANS).parquet(_batch_dir(f"{state}/open", prior))
+def _still_open(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("book_id", "loan_id").agg(F.max("opened_by").alias("opened_by"), F.sum("n").alias("n"))
+            .filter(F.col("n") > 0).withColumn("n", F.lit(1).cast("long")))
 
 
 def _judged_before(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int, oldest: int | None
@@ -262,8 +314,9 @@ def stream_checkout_guard(spark: SparkSession, root: str, store: str | None = No
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """One open loan per book over a stream of checkouts and returns.
 
-    The state is tables in the output folder, written per micro-batch: the
-    open loans (first the stored ones), the decisions and the returns. A
+    The state is tables in the output folder: the open loans (first the stored
+    ones), of which a micro-batch writes only what it changes, the decisions and
+    the returns. A
     micro-batch skips the events that already have a decision or a stored
     return, judges the rest with the batch judge (joins and pointer doubling,
     so a hot book spans many tasks), and writes its results under its batch
@@ -277,13 +330,15 @@ def stream_checkout_guard(spark: SparkSession, root: str, store: str | None = No
     out, ckpt = _paths(spark, "stream_checkout_guard", store)
     state = f"{out}/state"
     stored_open = (io.read_table(spark, root, "loans").filter(F.col("returned_on").isNull())
-                   .select("book_id", "loan_id").distinct().withColumn("opened_by", F.lit(None).cast("long")))
+                   .select("book_id", "loan_id").distinct()
+                   .select("*", F.lit(None).cast("long").alias("opened_by"), F.lit(1).cast("long").alias("n")))
+    loans_out = BatchedState(spark, f"{state}/open", OPEN_LOANS, _still_open, stored_open)
     events = feed(spark, source or io.table_path(root, "loan_events"), "loan_events", max_files_per_trigger)
     event_schema = T.StructType(desk.DECISION_SCHEMA.fields[:len(desk.EVENT_COLUMNS)])
     is_checkout = F.col("kind").eqNullSafe("checkout")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        open_loans = _open_before(spark, state, batch_id, stored_open)
+        open_loans = loans_out.before(batch_id).cache()
         ev = batch.select(*desk.EVENT_COLUMNS).dropDuplicates(["event_id"])
         oldest = batch.agg(F.min("event_id")).first()[0]
         decisions = _judged_before(spark, f"{out}/decisions", GUARD_OUTPUT, batch_id, oldest)
@@ -302,15 +357,10 @@ def stream_checkout_guard(spark: SparkSession, root: str, store: str | None = No
         desk.checkout_decisions(decided).write.mode("overwrite").parquet(_batch_dir(f"{out}/decisions", batch_id))
         fresh.filter(~is_checkout).write.mode("overwrite").parquet(_batch_dir(f"{state}/returns", batch_id))
         # An accepted checkout opens its loan and an accepted return closes one.
-        change = decided.filter("accepted").select(
+        loans_out.add(batch_id, decided.filter("accepted").select(
             "book_id", "loan_id", F.when(is_checkout, F.col("event_id")).alias("opened_by"),
-            F.when(is_checkout, 1).otherwise(-1).alias("_d"))
-        still_open = (open_loans.withColumn("_d", F.lit(1)).unionByName(change)
-                      .groupBy("book_id", "loan_id").agg(F.max("opened_by").alias("opened_by"), F.sum("_d").alias("_n"))
-                      .filter(F.col("_n") > 0).select("book_id", "loan_id", "opened_by"))
-        still_open.write.mode("overwrite").parquet(_batch_dir(f"{state}/open", batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-            _batch_dir(f"{state}/ledger", batch_id))
+            F.when(is_checkout, 1).otherwise(-1).cast("long").alias("n")))
+        open_loans.unpersist()
         decided.unpersist()
         fresh.unpersist()
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from folio import streaming
 from folio.operators import desk, oplog, reviews
 from folio.plans import ingest as ingest_jobs
-from folio.sources.tables import read_table
+from folio.sources.tables import batch_numbers, read_table
+from folio.streaming.jobs import BatchedState
 
 
 def _split_feed(spark, root, name, key, parts=3):
@@ -137,3 +138,22 @@ def test_book_ingest_stream_equals_batch(spark, sf0001):
     out = streaming.stream_ingest_book_submissions(spark, sf0001, store=store, source=src, max_files_per_trigger=1)
     batch = ingest_jobs.ingest_book_submissions(spark, sf0001, store=tempfile.mkdtemp(prefix="store-"))
     assert _rows(out, "submission_id") == _rows(batch, "submission_id")
+
+
+def test_batches_write_their_changes_alone(spark, tmp_path):
+    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    rows = lambda pairs: spark.createDataFrame(pairs, "k long, n long")
+    state = BatchedState(spark, str(tmp_path / "s"), "k long, n long", total, rows([(i, 1) for i in range(100)]))
+    expected, copies = {i: 1 for i in range(100)}, []
+    for batch in range(12):
+        changes = [((batch * 7 + i) % 120, 1) for i in range(20)]
+        for _ in range(1 + (batch == 5)):   # one batch is replayed
+            state.add(batch, rows(changes))
+        for key, n in changes:
+            expected[key] = expected.get(key, 0) + n
+        copies.append(len(batch_numbers(spark, str(tmp_path / "s/whole"))))
+        assert dict(map(tuple, state.now().collect())) == expected
+        if batch == 3:
+            before = dict(expected)
+    assert dict(map(tuple, state.before(4).collect())) == before
+    assert copies[0] == 0 and copies[-1] == 2
