@@ -122,6 +122,35 @@ def assess_late_return_fines(loans: DataFrame, fines: DataFrame, seed: str = "fo
         F.col("returned_on").alias("issued_on"), F.lit(RETURNED_LATE).alias("reason"), F.lit("unpaid").alias("status"))
 
 
+def without_fine(loans: DataFrame, fines: DataFrame, reason: str) -> DataFrame:
+    """Loans that may still be fined for ``reason``: those with a due date and no
+    fine for it yet. A fine without a reason could be that fine, so it counts."""
+    fined = fines.filter((F.col("reason") == reason) | F.col("reason").isNull()).select("loan_id")
+    return loans.filter(F.col("due_on").isNotNull()).join(fined, "loan_id", "left_anti")
+
+
+def judged_fines(fines: DataFrame, loans: DataFrame) -> DataFrame:
+    """All fines with ``fault`` and, as ``new_status``, the status they should have.
+
+    A fine for a late return or an overdue loan is 'unfounded' if its loan is
+    unknown or never was late in this way, and 'repeated' if the loan has a founded
+    one for the same reason with a lower id. Other fines have no fault. Faulty fines
+    that are still unpaid are waived; money already paid is left for the desk to
+    sort out.
+    """
+    known = loans.groupBy("loan_id").agg(F.min(F.struct("due_on", "returned_on")).alias("_loan"))
+    due, returned = F.col("_loan.due_on"), F.col("_loan.returned_on")
+    earned = (F.when(F.col("reason") == RETURNED_LATE, returned > due)
+              .when(F.col("reason") == OVERDUE, (due < F.col("issued_on")) & (returned.isNull() | (returned >= F.col("issued_on")))))
+    judged = fines.join(known, "loan_id", "left").withColumn(
+        "_founded", F.when(F.col("reason").isin(RETURNED_LATE, OVERDUE), F.coalesce(earned, F.lit(False))))
+    first = judged.filter("_founded").groupBy("loan_id", "reason").agg(F.min("fine_id").alias("_first"))
+    fault = F.when(~F.col("_founded"), "unfounded").when(F.col("_founded") & (F.col("fine_id") > F.col("_first")), "repeated")
+    waived = F.col("fault").isNotNull() & (F.col("status") == "unpaid")
+    return (judged.join(first, ["loan_id", "reason"], "left").withColumn("fault", fault)
+            .select(*FINE_COLUMNS, "fault", F.when(waived, "waived").otherwise(F.col("status")).alias("new_status")))
+
+
 def top_up_fines(fines: DataFrame, loans: DataFrame, as_of, minimum: int = 10, seed: str = "folio",
                  fine_count: int | None = None, next_id: int | None = None) -> DataFrame:
     """Seed fines so the table holds at least ``minimum`` rows: 2.50-5.49
@@ -195,6 +224,19 @@ SELECT 'UPDATED LOAN' AS stage, loan_id, borrowed_on, due_on, DATE '2026-09-01'
 WHERE returned_on IS NULL AND loan_id IN (SELECT loan_id FROM loan_events WHERE kind = 'return')
 """
 
+CORRECT_FINES_SQL = """
+WITH j AS (SELECT f.*, coalesce(CASE reason
+        WHEN 'Returned late' THEN d.returned_on > d.due_on
+        ELSE d.due_on < issued_on AND (d.returned_on IS NULL OR d.returned_on >= issued_on) END, false) AS founded
+      FROM fines f LEFT JOIN (SELECT DISTINCT ON (loan_id) * FROM loans
+                              ORDER BY loan_id, due_on NULLS FIRST, returned_on NULLS FIRST) d ON d.loan_id = f.loan_id
+      WHERE reason IN ('Returned late', 'Overdue (not returned)')),
+g AS (SELECT *, min(CASE WHEN founded THEN fine_id END) OVER (PARTITION BY loan_id, reason) AS first FROM j)
+SELECT fine_id, loan_id, reason, CASE WHEN founded THEN 'repeated' ELSE 'unfounded' END AS fault, status AS old_status,
+       CASE WHEN status = 'unpaid' THEN 'waived' ELSE status END AS new_status
+FROM g WHERE NOT founded OR (fine_id > first AND loan_id IS NOT NULL)
+"""
+
 APPLY_DEFAULTS_SQL = """
 SELECT DISTINCT loan_id, student_id, book_id, librarian_id AS checked_out_by,
        DATE '2026-11-01' AS borrowed_on, due_on, NULL::DATE AS returned_on

@@ -31,6 +31,12 @@ def catalogue_search_requests(spark: SparkSession, root: str) -> DataFrame:
     return catalog.catalogue_search_requests(t["lookups"], t["books"])
 
 
+def failed_searches(spark: SparkSession, root: str) -> DataFrame:
+    """What readers searched for without finding a book, and what they may have meant."""
+    t = load(spark, root, "lookups", "books")
+    return catalog.failed_searches(t["lookups"], t["books"])
+
+
 def export_json(spark: SparkSession, root: str, store: str | None = None, envelope: str | None = "books") -> DataFrame:
     """The listing as JSON Lines, plus one enveloped document."""
     out = output_store(spark, "export_json", store)

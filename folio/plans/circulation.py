@@ -261,12 +261,14 @@ def apply_defaults(spark: SparkSession, root: str, as_of=LOAD_DATE) -> DataFrame
 
 def apply_desk_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Apply desk checkouts and returns; writes the new loans snapshot and
-    the rejected checkouts, returns the inserted or returned loans."""
+    the rejected checkouts, returns the inserted or returned loans. The store
+    remembers the events, so that running this again applies only new ones."""
     tables = opened(spark, root, "apply_desk_events", store)
-    r = desk.apply_desk_events(io.read_table(spark, root, "loan_events"), tables.read("loans"))
+    events = io.read_table(spark, root, "loan_events").join(tables.read("applied_events"), "event_id", "left_anti")
+    r = desk.apply_desk_events(events, tables.read("loans"))
     changed = io.materialise(r["changed"], tables.path, "changed_loans")
     io.write_table(r["rejected"], tables.path, "rejected_checkouts")
-    tables.commit({"loans": r["loans"]})
+    tables.commit({"loans": r["loans"]}, {"applied_events": events.select("event_id").distinct()})
     return changed
 
 

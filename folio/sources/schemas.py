@@ -43,6 +43,7 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("event_at", _TS)),
     "op_logs": _schema(("call_id", _L), ("function_name", _S), ("status", _S),
                        ("execution_time", T.DoubleType()), ("message", _S), ("created_at", _TS)),
+    "applied_events": _schema(("event_id", _L)),   # desk events that a store's loans already reflect
 }
 
 # First column of each table: its key, and the dump order of scan_table.

@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folio.sources.schemas import SCHEMAS
+from folio.sources.schemas import ALL_TABLES, SCHEMAS
 from folio.sources.tables import aligned, table_path
 
 
@@ -50,7 +50,7 @@ class Store:
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
     def _folders(self, name: str) -> list[str]:
-        based = [table_path(self.root, name)] if self.root else []
+        based = [table_path(self.root, name)] if self.root and name in ALL_TABLES else []
         return self._parts.get(name, based)
 
     def read(self, name: str) -> DataFrame:

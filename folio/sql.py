@@ -6,7 +6,7 @@ names and must return the same rows as the folio job of the same name.
 
 from __future__ import annotations
 
-from folio.operators import catalog, generate, integrity, lending, resolve, reviews
+from folio.operators import catalog, generate, integrity, lending, resolve, reviews, statistics
 from folio.sources import tables
 
 
@@ -22,6 +22,8 @@ def oracle_queries() -> dict[str, str]:
         "first_active_loan": lending.FIRST_ACTIVE_LOAN_SQL,
         "pay_fines": lending.PAY_FINES_ISSUED_BEFORE_2025_SQL,
         "return_loans": lending.RETURN_LOANS_FROM_DESK_SQL,
+        "correct_fines": lending.CORRECT_FINES_SQL,
+        "yearly_circulation": statistics.YEARLY_CIRCULATION_SQL,
         "apply_defaults": lending.APPLY_DEFAULTS_SQL,
         "check_row_rules": integrity.CHECK_ROW_RULES_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,

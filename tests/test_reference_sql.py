@@ -10,14 +10,14 @@ import os
 import duckdb
 import pytest
 
-from folio.plans import catalogue, circulation, ingest
+from folio.plans import catalogue, circulation, ingest, term
 from folio.sql import oracle_queries
 
 SQL = oracle_queries()
 
 
 def _job(name):
-    for module in (catalogue, circulation, ingest):
+    for module in (catalogue, circulation, ingest, term):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
