@@ -64,10 +64,11 @@ def dense_number(df: DataFrame, order: Sequence[Column | str], name: str,
 
 
 def positions_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add ``name`` = 1-based position of each row inside its ``by`` group,
     following ``order``. Hot groups spread over several partitions, so no
-    group is ever held by one task."""
+    group is ever held by one task. Groups of over two billion rows need the
+    ``kind`` 'long'."""
     keys = _as_cols([*by, *order])
     ordered = _materialised_order(df, keys, partitions)
     pid = F.shiftright(F.col("_mono"), 33)
@@ -83,7 +84,7 @@ def positions_within(df: DataFrame, by: Sequence[str], order: Sequence[Column |
         cond = cond & F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
     out = (left.join(right, cond)
            .select("_l.*", "_r._offset", "_r._first")
-           .withColumn(name, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("int"))
+           .withColumn(name, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast(kind))
            .drop("_pid", "_offset", "_mono", "_first"))
     return out
 
