@@ -75,9 +75,9 @@ def packed(docs: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS
     for bound in reversed(bounds):
         padded = F.when(F.col("n_tokens") <= bound, bound).otherwise(padded)
     numbered = positions_within(pieces.withColumn("padded_length", padded), ["padded_length"],
-                                ["n_tokens", "doc_id", "piece"], "_position")
+                                ["n_tokens", "doc_id", "piece"], "_position", kind="long")
     room = F.greatest(F.lit(1), F.floor(F.lit(budget) / F.col("padded_length")))
-    at = F.col("_position").cast("long") - 1
+    at = F.col("_position") - 1
     return numbered.select("doc_id", "piece", "first_token", "n_tokens", "padded_length",
                            (F.col("padded_length").cast("long") * (1 << 40) + F.floor(at / room)).alias("batch"),
                            (at % room).cast("int").alias("place"))

@@ -1,26 +1,37 @@
 """Exact top-k inner-product search with two cover trees.
 
-Queries and data are cut into blocks, and each pair of blocks is one task. A
-task builds a cover tree over either side: a node's centre is one of its
-points, its children's centres are spread as far apart as possible, and its
-radius covers all points below it. Two nodes bound every inner product between
+The vectors are dealt into blocks around centres, which are the nodes at the top
+of a cover tree over a sample. A task holds one block and reads the queries that
+ask it, a batch at a time, with a cover tree over either side: a node's centre is
+one of its points, its children's centres are spread as far apart as possible, and
+its radius covers all points below it. Two nodes bound every inner product between
 their points, so a pair whose bound is below the worst k-th score of the query
 node's queries is skipped with all that lies below it.
+
+Every query first asks the block it lies in. Its k-th score there is then the least
+that counts, and the query goes on only to blocks whose bound reaches it. So each
+vector is sent to one task in either pass, however many queries there are.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.llm.wordhash import U64, mix
+from folio.session import shared_dir
+
 LEAF = 64           # points in a leaf, unless they are all equal
 FANOUT = 16         # children of a node, at most
-DATA_BLOCK = 20_000   # rows of a task's data side, about
-QUERY_BLOCK = 2_000
+DATA_BLOCK = 20_000  # vectors of a block, about
+QUERY_BLOCK = 2_000  # queries compared with a block at once, at most
+CENTRES = 256       # places that blocks lie around, at most; fuller ones have several blocks
+SAMPLE = 20_000     # vectors that the centres are chosen from; every vector is searched
 
 
 class Tree:
@@ -63,11 +74,12 @@ class Tree:
 
 
 class Search:
-    """Best k rows of `data` for each row of `queries`; equal ids never meet."""
+    """Best k rows of `data` for each row of `queries`; equal ids never meet. Rows
+    that score less than the query's `least` needn't be found."""
 
-    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int):
-        self.q, self.d, self.k = Tree(queries), Tree(data), k
-        self.query_ids, self.data_ids = query_ids, data_ids
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, data: Tree, data_ids: np.ndarray, k: int):
+        self.q, self.d, self.k = Tree(queries), data, k
+        self.query_ids, self.data_ids, self.least = query_ids, data_ids, least
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self._visit(0, np.array([0]))
@@ -80,7 +92,8 @@ class Search:
 
     def _worst(self, node: int) -> float:
         low, high = self.q.span[node]
-        return self.scores[self.q.order[low:high], -1].min()
+        rows = self.q.order[low:high]
+        return np.maximum(self.scores[rows, -1], self.least[rows]).min()
 
     def _visit(self, node: int, others: np.ndarray) -> None:
         others = others[self._bound(node, others) >= self._worst(node)]
@@ -105,26 +118,83 @@ class Search:
         mine = self.q.order[slice(*self.q.span[node])]
         ids = self.data_ids[rows]
         for at, scores in zip(mine, self.q.points[mine] @ self.d.points[rows].T):
-            better = (scores >= self.scores[at, -1]) & (ids != self.query_ids[at])
+            better = (scores >= max(self.scores[at, -1], self.least[at])) & (ids != self.query_ids[at])
             scores, found = np.append(self.scores[at], scores[better]), np.append(self.found[at], ids[better])
             best = np.lexsort((found, -scores))[:self.k]
             self.scores[at], self.found[at] = scores[best], found[best]
 
 
-def _task(k: int):
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        asked = rows["asked"].to_numpy(bool)
-        if asked.all() or not asked.any():
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        width = rows["vector"].map(len).max()
-        points = np.zeros((len(rows), width))
-        for at, vector in enumerate(rows["vector"]):
-            points[at, :len(vector)] = vector
-        ids = rows["vec_id"].to_numpy()
-        done = Search(points[asked], ids[asked], points[~asked], ids[~asked], k)
-        real = np.isfinite(done.scores)
-        return pd.DataFrame({"query_id": np.repeat(ids[asked], real.sum(1)), "vec_id": done.found[real],
-                             "score": done.scores[real].astype(np.int64)})
+def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    points = np.zeros((len(vectors), width))
+    for at, vector in enumerate(vectors):
+        points[at, :len(vector)] = vector
+    return points
+
+
+def _centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """Centres of about `count` nodes that cover the sample, the fullest ones opened first."""
+    tree = Tree(sample)
+    nodes = [0]
+    while len(nodes) < count:
+        size, node = max((tree.span[x][1] - tree.span[x][0] if len(tree.children[x]) else 0, x) for x in nodes)
+        if not size:
+            break
+        nodes.remove(node)
+        nodes += tree.children[node].tolist()
+    return np.unique(tree.centres[nodes], axis=0)
+
+
+class Blocks:
+    """Where vectors lie. A centre with more than DATA_BLOCK vectors has several
+    blocks, and an id decides between them."""
+
+    def __init__(self, centres: np.ndarray):
+        self.centres, self.norms = centres, (centres ** 2).sum(1)
+
+    def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The closest centre of each point, and how far it is."""
+        centre = (self.norms - 2 * points @ self.centres.T).argmin(1)
+        return centre, np.sqrt(((points - self.centres[centre]) ** 2).sum(1))
+
+    def measure(self, rows: list) -> None:
+        """Take in the number of vectors around each centre and the farthest one."""
+        self.count, self.radius = np.zeros(len(self.centres), np.int64), np.zeros(len(self.centres))
+        for row in rows:
+            self.count[row["centre"]], self.radius[row["centre"]] = row["n"], row["far"] * (1 + 1e-9)
+        self.parts = -(-self.count // DATA_BLOCK)
+        self.first = np.cumsum(self.parts) - self.parts
+
+    def block(self, points: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        centre = self.nearest(points)[0]
+        return self.first[centre] + (mix(ids.astype(U64)) % self.parts[centre].astype(U64)).astype(np.int64)
+
+    def within_reach(self, points: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """For each point and block: can an inner product between them reach `least`?"""
+        bound = points @ self.centres.T + np.sqrt((points ** 2).sum(1))[:, None] * self.radius
+        return np.repeat(bound * (1 + np.sign(bound) * 1e-12) + 1e-6 >= least[:, None], self.parts, axis=1)
+
+
+def _search(k: int, width: int):
+    """Compare each block with the queries that follow it in a sorted partition."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, held, tree, ids = None, [], None, None
+        for rows in batches:
+            for key, some in rows.groupby("block"):
+                if key != block:
+                    block, held, tree = key, [], None
+                asked = some["asked"].to_numpy(bool)
+                if not asked.all():
+                    held.append((_matrix(some["vector"][~asked], width), some["vec_id"].to_numpy()[~asked]))
+                queries = some[asked]
+                if len(queries) and held and tree is None:
+                    tree, ids = Tree(np.concatenate([x for x, _ in held])), np.concatenate([x for _, x in held])
+                for low in range(0, len(queries) if held else 0, QUERY_BLOCK):
+                    now = queries.iloc[low:low + QUERY_BLOCK]
+                    asking = now["vec_id"].to_numpy()
+                    done = Search(_matrix(now["vector"], width), asking, now["least"].to_numpy(float), tree, ids, k)
+                    real = np.isfinite(done.scores)
+                    yield pd.DataFrame({"query_id": np.repeat(asking, real.sum(1)), "vec_id": done.found[real],
+                                        "score": done.scores[real].astype(np.int64)})
 
     return search
 
@@ -145,18 +215,45 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     1), vec_id and score; ties go to the smaller vec_id, a row never finds
     itself, and with fewer than k other rows all are returned.
     """
+    shared_dir(vectors.sparkSession)
     known = vectors.select("vec_id", "vector", is_query.alias("asked")).filter(F.col("vector").isNotNull())
-    sizes = known.agg(F.count(F.lit(1)).alias("rows"), F.count_if("asked").alias("asked")).first()
-    data_blocks = max(1, math.ceil(sizes["rows"] / DATA_BLOCK))
-    query_blocks = max(1, math.ceil(sizes["asked"] / QUERY_BLOCK))
-    block = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    data = (known.withColumn("asked", F.lit(False)).withColumn("data_block", block(data_blocks))
-            .withColumn("query_block", every(query_blocks)))
-    queries = (known.filter("asked").withColumn("data_block", every(data_blocks))
-               .withColumn("query_block", block(query_blocks)))
-    found = (data.unionByName(queries).groupBy("data_block", "query_block")
-             .applyInPandas(_task(k), "query_id long, vec_id long, score long"))
+    size = known.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("vector")).alias("width")).first()
+    width = size["width"] or 0
+    sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toPandas()["vector"]
+    blocks = Blocks(_centres(_matrix(sample, width), min(CENTRES, math.ceil(size["rows"] / DATA_BLOCK)))
+                    if len(sample) else np.zeros((1, width)))
+
+    @F.pandas_udf("centre int, far double")
+    def nearest_centre(vector: pd.Series) -> pd.DataFrame:
+        centre, far = blocks.nearest(_matrix(vector, width))
+        return pd.DataFrame({"centre": centre, "far": far})
+
+    blocks.measure(known.select(nearest_centre("vector").alias("_at")).groupBy("_at.centre")
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("_at.far").alias("far")).collect())  # a row a centre
+
+    @F.pandas_udf("long")
+    def own_block(vector: pd.Series, vec_id: pd.Series) -> pd.Series:
+        return pd.Series(blocks.block(_matrix(vector, width), vec_id.to_numpy()))
+
+    @F.pandas_udf("array<long>")
+    def other_blocks(vector: pd.Series, own: pd.Series, least: pd.Series) -> pd.Series:
+        reached = blocks.within_reach(_matrix(vector, width), least.to_numpy(float))
+        reached[np.arange(len(own)), own.to_numpy()] = False
+        return pd.Series([np.flatnonzero(row) for row in reached])
+
+    placed = known.withColumn("block", own_block("vector", "vec_id"))
+    data = placed.withColumn("asked", F.lit(False)).withColumn("least", F.lit(None).cast("double"))
+
+    def compared(queries: DataFrame) -> DataFrame:
+        rows = data.unionByName(queries.select(data.columns)).repartition("block").sortWithinPartitions("block", "asked")
+        return rows.mapInPandas(_search(k, width), "query_id long, vec_id long, score long")
+
+    queries = placed.filter("asked")
+    near = compared(queries.withColumn("least", F.lit(float("-inf")))).checkpoint()   # at most k rows a query
+    least = near.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).cast("double").alias("_least"))
+    going = (queries.join(least, F.col("vec_id") == F.col("query_id"), "left")
+             .withColumn("least", F.coalesce("_least", F.lit(float("-inf")))))
+    far = compared(going.withColumn("block", F.explode(other_blocks("vector", "block", "least"))))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return (near.unionByName(far).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

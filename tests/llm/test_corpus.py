@@ -194,6 +194,21 @@ def test_top_matches_equal_brute_force(spark, monkeypatch, blocks):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_queries_skip_blocks_that_cannot_matter(spark):
+    rng = np.random.default_rng(2)
+    points = np.repeat(np.eye(4) * 100, 50, axis=0) + rng.standard_normal((200, 4))
+    blocks = topk.Blocks(topk._centres(points, 4))
+    centre, far = blocks.nearest(points)
+    blocks.measure([{"centre": c, "n": (centre == c).sum(), "far": far[centre == c].max()} for c in np.unique(centre)])
+    scores = points @ points.T
+    least = np.sort(scores, axis=1)[:, -10]
+    reached, own = blocks.within_reach(points, least), blocks.block(points, np.arange(200))
+    assert all(reached[query, own[other]] for query, other in zip(*np.nonzero(scores >= least[:, None])))
+    assert reached.mean() < 0.5
+    nothing = spark.createDataFrame([], "vec_id long, vector array<long>")
+    assert topk.nearest(nothing, F.col("vec_id") % 10 == 0).collect() == []
+
+
 def test_bounds_waste_the_fewest_tokens():
     from itertools import combinations
     lengths, counts = np.array([1, 3, 4, 9, 10, 30]), np.array([5, 2, 7, 1, 4, 1])
