@@ -118,3 +118,21 @@ def test_each_tier_equals_a_scan_of_all_titles(spark, monkeypatch, common):
         for probe in probes:
             hits = sorted((order(b, t), b) for b, t in titles if fits(probe, t))
             assert found[probe] == (hits[0][1] if hits else None), (resolver.__name__, probe)
+
+
+def _broadcast_parts(df):
+    """The parts of the plan that pass through the driver to be copied to all executors."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = next((j for j in range(i + 1, len(lines)) if depth(lines[j]) <= depth(line)), len(lines))
+            yield "\n".join(lines[i:below])
+
+
+@pytest.mark.parametrize("resolver", [resolve.resolve_title_substring, resolve.resolve_title_normalized])
+def test_titles_never_pass_through_the_driver(spark, library, resolver):
+    root = library(books=[(i, f"Tides {i}", None, None, None, None) for i in range(50)])
+    found = resolver(_probes(spark, ["tides 7", "TIDES-8", "t_des 9"]), read_table(spark, root, "books"))
+    # Counts of titles and lengths of probes may; they are aggregated.
+    assert not [part for part in _broadcast_parts(found) if "_t#" in part and "Aggregate" not in part]
