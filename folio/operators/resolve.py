@@ -39,7 +39,7 @@ def resolve_title_exact(probes: DataFrame, books: DataFrame) -> DataFrame:
     """``probe, book_id``: lowest id whose folded title equals the folded probe."""
     by_title = books.groupBy(fold("title").alias("key")).agg(F.min("book_id").alias("book_id"))
     return (probes.withColumn("key", fold("probe"))
-            .join(by_title, "key", "left")
+            .join(by_title.hint("merge"), "key", "left")   # a broadcast would take all titles through the driver
             .select("probe", "book_id"))
 
 

@@ -136,3 +136,10 @@ def test_titles_never_pass_through_the_driver(spark, library, resolver):
     found = resolver(_probes(spark, ["tides 7", "TIDES-8", "t_des 9"]), read_table(spark, root, "books"))
     # Counts of titles and lengths of probes may; they are aggregated.
     assert not [part for part in _broadcast_parts(found) if "_t#" in part and "Aggregate" not in part]
+
+
+def test_exact_titles_are_joined_without_a_broadcast(spark, library):
+    root = library(books=[(i, f"Tides {i}", None, None, None, None) for i in range(50)])
+    found = resolve.resolve_title_exact(_probes(spark, ["tides 7", "none"]), read_table(spark, root, "books"))
+    assert not list(_broadcast_parts(found))
+    assert {(r.probe, r.book_id) for r in found.collect()} == {("tides 7", 7), ("none", None)}
