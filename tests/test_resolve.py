@@ -4,6 +4,7 @@ import re
 import pytest
 
 from folio.operators import resolve, textjoin
+from folio.plans import catalogue
 from folio.sources.schemas import SCHEMAS
 from folio.sources.tables import read_table
 
@@ -143,3 +144,12 @@ def test_exact_titles_are_joined_without_a_broadcast(spark, library):
     found = resolve.resolve_title_exact(_probes(spark, ["tides 7", "none"]), read_table(spark, root, "books"))
     assert not list(_broadcast_parts(found))
     assert {(r.probe, r.book_id) for r in found.collect()} == {("tides 7", 7), ("none", None)}
+
+
+def test_answers_and_titles_are_joined_without_a_broadcast(spark, library):
+    root = library(books=[(i, f"Tides {i}", None, None, None, None) for i in range(50)],
+                   lookups=[(i, None, "/api/reviews", None, None, f"tides {i}", None, None) for i in range(5)])
+    found = catalogue.resolve_book_ref(spark, root)
+    # Lengths and hashes of the probes may be broadcast; they are aggregated.
+    assert not [part for part in _broadcast_parts(found) if "Aggregate" not in part]
+    assert {(r.lookup_id, r.book_ref, r.source) for r in found.collect()} == {(i, str(i), "title") for i in range(5)}
