@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 import re
 
@@ -8,6 +9,8 @@ from folio.plans import catalogue
 from folio.sources.schemas import SCHEMAS
 from folio.sources.tables import read_table
 
+T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+
 
 def _fold(s):
     return re.sub("[A-Z]", lambda m: m.group(0).lower(), s)
@@ -153,3 +156,13 @@ def test_answers_and_titles_are_joined_without_a_broadcast(spark, library):
     # Lengths and hashes of the probes may be broadcast; they are aggregated.
     assert not [part for part in _broadcast_parts(found) if "Aggregate" not in part]
     assert {(r.lookup_id, r.book_ref, r.source) for r in found.collect()} == {(i, str(i), "title") for i in range(5)}
+
+
+def test_listed_pages_are_joined_without_a_broadcast(spark, library):
+    root = library(books=[(7, "Tides", None, None, None, None)],
+                   reviews=[(f"{i:024x}", "7", "r", "", 4, T0 + dt.timedelta(minutes=i)) for i in range(3)],
+                   lookups=[(1, None, "/api/reviews", None, "7", None, "2", None), (2, None, "/api/reviews", None, None, None, "1", None)])
+    found = catalogue.latest_reviews(spark, root)
+    # Only the newest reviews of all may be broadcast; they are at most 200.
+    assert not [part for part in _broadcast_parts(found) if "TakeOrdered" not in part]
+    assert {(r.lookup_id, r.position, int(r.review_id, 16)) for r in found.collect()} == {(1, 1, 2), (1, 2, 1), (2, 1, 2)}
