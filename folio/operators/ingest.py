@@ -210,7 +210,7 @@ def ingest_reviews(submissions: DataFrame, books: DataFrame) -> DataFrame:
     by_title = (F.col("_ref") == "") & (F.col("_title") != "") & ~F.col("_bad_title")
     need = parsed.filter(by_title)
     resolved = resolve_titles(need.select(F.col("_title").alias("probe")).distinct(), books)
-    titled = need.join(resolved.select(F.col("probe").alias("_title"), F.col("book_id").alias("_resolved")),
+    titled = need.join(resolved.select(F.col("probe").alias("_title"), F.col("book_id").alias("_resolved")).hint("merge"),
                        "_title", "left")
     j = titled.unionByName(parsed.filter(~by_title).withColumn("_resolved", F.lit(None).cast("string")))
     j = j.withColumn("_ref", F.when(F.col("_ref") != "", F.col("_ref"))

@@ -6,6 +6,7 @@ import pytest
 
 from folio.operators import resolve, textjoin
 from folio.plans import catalogue
+from folio.plans.ingest import review_ingest_rows
 from folio.sources.schemas import SCHEMAS
 from folio.sources.tables import read_table
 
@@ -166,3 +167,13 @@ def test_listed_pages_are_joined_without_a_broadcast(spark, library):
     # Only the newest reviews of all may be broadcast; they are at most 200.
     assert not [part for part in _broadcast_parts(found) if "TakeOrdered" not in part]
     assert {(r.lookup_id, r.position, int(r.review_id, 16)) for r in found.collect()} == {(1, 1, 2), (1, 2, 1), (2, 1, 2)}
+
+
+def test_new_reviews_are_joined_to_their_arrivals_without_a_broadcast(spark, library):
+    root = library(reviews=[(f"{1:024x}", "7", "r", "", 4, T0)], review_submissions=[(1, None, T0, "{}"), (2, None, T0, "{}")])
+    submissions = read_table(spark, root, "review_submissions")
+    checked = submissions.selectExpr("submission_id", "'7' AS book_id", "'r' AS reviewer", "'' AS text", "4 AS rating",
+                                     "if(submission_id = 1, 'refused', NULL) AS reject_reason")
+    found = review_ingest_rows(checked, submissions, read_table(spark, root, "reviews"))
+    assert not [part for part in _broadcast_parts(found) if "received_at" in part]
+    assert {(r.submission_id, r.review_id is None, r.created_at is None) for r in found.collect()} == {(1, True, True), (2, False, False)}
