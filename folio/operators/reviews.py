@@ -57,7 +57,7 @@ def rating_summary(requests: DataFrame, reviews: DataFrame, books: DataFrame) ->
     """Average rating per average-rating request, which names a book by id or title."""
     refs = resolve_book_ref(requests, books)
     totals = book_totals(reviews).withColumnRenamed("book_id", "book_ref")
-    j = refs.join(totals, "book_ref", "left")
+    j = refs.join(totals.hint("merge"), "book_ref", "left")
     missing = F.col("book_ref").isNull()
     count = F.coalesce(F.col("review_count"), F.lit(0)).cast("long")
     return j.select(
