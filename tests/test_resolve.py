@@ -159,6 +159,14 @@ def test_answers_and_titles_are_joined_without_a_broadcast(spark, library):
     assert {(r.lookup_id, r.book_ref, r.source) for r in found.collect()} == {(i, str(i), "title") for i in range(5)}
 
 
+def test_catalogue_titles_are_attached_without_a_broadcast(spark, library):
+    root = library(books=[(i, f"Tides {i}", None, None, None, None) for i in range(50)],
+                   reviews=[(f"{i:024x}", book, "r", "", 4, None) for i, book in enumerate(["7", "x"])])
+    found = catalogue.attach_titles(spark, root)
+    assert not list(_broadcast_parts(found))
+    assert {(r.book_id, r.title) for r in found.collect()} == {("7", "Tides 7"), ("x", "Book x")}
+
+
 def test_listed_pages_are_joined_without_a_broadcast(spark, library):
     root = library(books=[(7, "Tides", None, None, None, None)],
                    reviews=[(f"{i:024x}", "7", "r", "", 4, T0 + dt.timedelta(minutes=i)) for i in range(3)],
