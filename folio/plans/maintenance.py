@@ -29,10 +29,10 @@ def nightly_refresh(spark: SparkSession, root: str, store: str | None = None) ->
     before = Store(spark, root, path)
     books = ingest.ingest_book_submissions(spark, root, path).filter(F.col("outcome") == "inserted")
     reviews = (ingest.ingest_review_submissions(spark, root, path).filter(F.col("reject_reason").isNull())
-               .join(before.read("reviews").select("review_id"), "review_id", "left_anti"))
+               .join(before.read("reviews").select("review_id").hint("merge"), "review_id", "left_anti"))
     deleted = catalogue.review_deletion_outcomes(spark, root, path).filter(F.col("outcome") == "deleted")
     loans = circulation.apply_desk_events(spark, root, path).join(
-        before.read("loans").select("loan_id", F.lit(True).alias("_known")).distinct(), "loan_id", "left")
+        before.read("loans").select("loan_id", F.lit(True).alias("_known")).distinct().hint("merge"), "loan_id", "left")
     changes = [books.select(F.lit("books").alias("table_name"), F.lit("inserted").alias("change")),
                reviews.select(F.lit("reviews"), F.lit("inserted")), deleted.select(F.lit("reviews"), F.lit("deleted")),
                loans.select(F.lit("loans"), F.when(F.col("_known"), "updated").otherwise("inserted"))]
