@@ -143,6 +143,17 @@ def test_titles_never_pass_through_the_driver(spark, library, resolver):
     assert not [part for part in _broadcast_parts(found) if "_t#" in part and "Aggregate" not in part]
 
 
+def test_of_too_many_beginnings_only_long_ones_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(textjoin, "MANY_HEADS", 3)
+    titles = [(i, f"tides of time {i}") for i in range(30)] + [(30, "x"), (31, ""), (32, None)]
+    terms = ["t", "e", "x", "of time 2", "tides of time 1", "time 29", "no such title"]
+    found = textjoin.pieces(spark.createDataFrame([(t,) for t in terms], "term string"), "term",
+                            spark.createDataFrame(titles, "id long, title string"), "title")
+    shuffled = found._jdf.queryExecution().optimizedPlan().toString().split("strategy=merge")[1:]
+    assert len(shuffled) == 1 and "explode([4,8])" in shuffled[0]
+    assert {(r.id, r._piece) for r in found.collect() if r._piece in terms} == {(i, t) for i, title in titles for t in terms if t in (title or "")}
+
+
 def test_exact_titles_are_joined_without_a_broadcast(spark, library):
     root = library(books=[(i, f"Tides {i}", None, None, None, None) for i in range(50)])
     found = resolve.resolve_title_exact(_probes(spark, ["tides 7", "none"]), read_table(spark, root, "books"))
