@@ -87,7 +87,7 @@ def _fresh(batch: DataFrame, key: str, batch_id: int, *folders: str) -> DataFram
         if io._exists(spark, folder):
             seen = spark.read.schema(schema).parquet(folder).filter(
                 (F.col("batch_id") < batch_id) & (F.col(key) >= F.lit(oldest))).select(key)
-            once = once.join(seen, key, "left_anti")
+            once = once.join(seen.hint("merge"), key, "left_anti")
     return once
 
 

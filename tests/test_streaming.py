@@ -7,7 +7,7 @@ from folio import streaming
 from folio.operators import desk, oplog, reviews
 from folio.plans import ingest as ingest_jobs
 from folio.sources.tables import batch_numbers, read_table
-from folio.streaming.jobs import BatchedState
+from folio.streaming.jobs import BatchedState, _fresh
 
 
 def _split_feed(spark, root, name, key, parts=3):
@@ -129,6 +129,14 @@ def test_review_ingest_stream_equals_batch(spark, sf0001):
     assert _rows(out, "submission_id") == _rows(batch, "submission_id")
 
 
+def test_redelivered_rows_are_known_without_a_broadcast(spark, tmp_path):
+    seen = f"{tmp_path}/seen"
+    spark.range(10).write.parquet(f"{seen}/batch_id=0")
+    fresh = _fresh(spark.range(5, 15), "id", 1, seen)
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in fresh.collect()) == [10, 11, 12, 13, 14]
+
+
 def test_book_ingest_stream_equals_batch(spark, sf0001):
     _, files = _split_feed(spark, sf0001, "book_submissions", "submission_id")
     store = tempfile.mkdtemp(prefix="store-")
